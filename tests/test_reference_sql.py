@@ -1,0 +1,39 @@
+"""Each relational job equals its DuckDB reference SQL on the shared tables.
+
+Runs on the small scale and on the copy with nulls, repeated rows and
+repeated keys.
+"""
+
+import pytest
+
+from compare import assert_same_rows, duckdb_result
+from conftest import data_dir
+from tubetally import jobs
+from tubetally.operators import detections_sql, evaluation_sql
+from tubetally.sources import sources_sql
+from tubetally.sources.tables import WORKLOAD_TABLES
+
+CASES = {
+    "normalize_boxes": (jobs.normalize_boxes, detections_sql.NORMALIZE_BOXES_SQL),
+    "filter_detections": (jobs.filter_detections, detections_sql.FILTER_DETECTIONS_SQL),
+    "count_objects": (jobs.count_objects, detections_sql.COUNT_OBJECTS_SQL),
+    "count_objects_by_class": (jobs.count_objects_by_class, detections_sql.COUNT_OBJECTS_BY_CLASS_SQL),
+    "number_detections": (jobs.number_detections, detections_sql.NUMBER_DETECTIONS_SQL),
+    "list_images": (jobs.list_images, sources_sql.LIST_IMAGES_SQL),
+    "parse_label_lines": (jobs.parse_label_lines, sources_sql.PARSE_LABEL_LINES_SQL),
+    "ground_truth_counts": (jobs.ground_truth_counts, sources_sql.GROUND_TRUTH_COUNTS_SQL),
+    "pair_labels": (jobs.pair_labels, evaluation_sql.PAIR_LABELS_SQL),
+    "resolve_classes": (jobs.resolve_classes, evaluation_sql.RESOLVE_CLASSES_SQL),
+    "compare_counts": (jobs.compare_counts, evaluation_sql.COMPARE_COUNTS_SQL),
+    "class_accuracy": (jobs.class_accuracy, evaluation_sql.CLASS_ACCURACY_SQL),
+    "model_accuracy": (jobs.model_accuracy, evaluation_sql.MODEL_ACCURACY_SQL),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, name, scale):
+    job, sql = CASES[name]
+    tables = data_dir(scale)
+    reference = duckdb_result(tables, sql, WORKLOAD_TABLES)
+    assert_same_rows(job(spark, tables), reference)
