@@ -9,7 +9,7 @@ import pytest
 from compare import assert_same_rows, duckdb_result
 from conftest import data_dir
 from tubetally import jobs
-from tubetally.operators import detections_sql, evaluation_sql
+from tubetally.operators import crowd_sql, detections_sql, evaluation_sql, suppression_sql
 from tubetally.sources import sources_sql
 from tubetally.sources.tables import WORKLOAD_TABLES
 
@@ -27,8 +27,16 @@ CASES = {
     "compare_counts": (jobs.compare_counts, evaluation_sql.COMPARE_COUNTS_SQL),
     "class_accuracy": (jobs.class_accuracy, evaluation_sql.CLASS_ACCURACY_SQL),
     "model_accuracy": (jobs.model_accuracy, evaluation_sql.MODEL_ACCURACY_SQL),
+    "nms": (jobs.nms, suppression_sql.NMS_SQL),
+    "nms_per_class": (jobs.nms_per_class, suppression_sql.NMS_PER_CLASS_SQL),
+    "top_detections": (jobs.top_detections, suppression_sql.TOP_DETECTIONS_SQL),
+    "merge_crowded": (jobs.merge_crowded, crowd_sql.MERGE_CROWDED_SQL),
+    "crowd_adjusted_counts": (jobs.crowd_adjusted_counts, crowd_sql.CROWD_ADJUSTED_COUNTS_SQL),
 }
 
+# Jobs whose interesting cases (crowded images) appear only at the larger scale.
+LARGER_SCALE = ["merge_crowded", "crowd_adjusted_counts", "nms"]
+
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
@@ -37,3 +45,11 @@ def test_matches_reference_sql(spark, name, scale):
     tables = data_dir(scale)
     reference = duckdb_result(tables, sql, WORKLOAD_TABLES)
     assert_same_rows(job(spark, tables), reference)
+
+
+@pytest.mark.parametrize("name", LARGER_SCALE)
+def test_matches_reference_sql_larger_scale(spark, name):
+    job, sql = CASES[name]
+    tables = data_dir("sf0.1")
+    reference = duckdb_result(tables, sql, WORKLOAD_TABLES)
+    assert_same_rows(job(spark, tables), reference)

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tubetally.operators import crowd
 from tubetally.operators import detections as det
 from tubetally.operators import evaluation as ev
+from tubetally.operators import suppression as sup
 from tubetally.sources import images as img
 from tubetally.sources import labels as lab
 from tubetally.sources.tables import read_table
@@ -105,3 +107,36 @@ def model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact-count accuracy per detector model and pipe type."""
     classes = _t(spark, tables_dir, "pipe_classes")
     return ev.model_accuracy(compare_counts(spark, tables_dir), _t(spark, tables_dir, "detections"), classes)
+
+
+# ---- suppression and crowding ------------------------------------------------
+
+
+def _confident(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boxes entering suppression: confidence > 0.3 in single precision."""
+    return det.filter_detections(_boxes(spark, tables_dir), 0.3, strict=True)
+
+
+def nms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Greedy class-agnostic suppression at IoU 0.3 over confident boxes."""
+    return sup.greedy_nms(_confident(spark, tables_dir), 0.3)
+
+
+def nms_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Greedy suppression at IoU 0.3 run separately per class."""
+    return sup.greedy_nms(_confident(spark, tables_dir), 0.3, by_class=True)
+
+
+def top_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-class suppression at 0.7, then at most 300 boxes per image."""
+    return sup.top_detections(_boxes(spark, tables_dir), 0.7, 300)
+
+
+def merge_crowded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boxes of images with more than 50 boxes merged by centre chains within 20 px."""
+    return crowd.merge_crowded(_boxes(spark, tables_dir), 50, 20.0)
+
+
+def crowd_adjusted_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-image count after filter, suppression and crowd merging."""
+    return crowd.crowd_adjusted_counts(nms(spark, tables_dir), 50, 20.0)
