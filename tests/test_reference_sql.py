@@ -9,8 +9,15 @@ import pytest
 from compare import assert_same_rows, duckdb_result
 from conftest import data_dir
 from tubetally import jobs
-from tubetally.operators import crowd_sql, detections_sql, evaluation_sql, suppression_sql
-from tubetally.sources import sources_sql
+from tubetally.operators import (
+    crowd_sql,
+    datasets_sql,
+    detections_sql,
+    evaluation_sql,
+    suppression_sql,
+    training_sql,
+)
+from tubetally.sources import coco_sql, sources_sql
 from tubetally.sources.tables import WORKLOAD_TABLES
 
 CASES = {
@@ -32,10 +39,18 @@ CASES = {
     "top_detections": (jobs.top_detections, suppression_sql.TOP_DETECTIONS_SQL),
     "merge_crowded": (jobs.merge_crowded, crowd_sql.MERGE_CROWDED_SQL),
     "crowd_adjusted_counts": (jobs.crowd_adjusted_counts, crowd_sql.CROWD_ADJUSTED_COUNTS_SQL),
+    "metric_history": (jobs.metric_history, training_sql.METRIC_HISTORY_SQL),
+    "best_checkpoints": (jobs.best_checkpoints, training_sql.BEST_CHECKPOINTS_SQL),
+    "training_curves": (jobs.training_curves, training_sql.TRAINING_CURVES_SQL),
+    "run_summary": (jobs.run_summary, training_sql.RUN_SUMMARY_SQL),
+    "steps_per_epoch": (jobs.steps_per_epoch, datasets_sql.STEPS_PER_EPOCH_SQL),
+    "coco_images": (jobs.coco_images, coco_sql.COCO_IMAGES_SQL),
+    "coco_annotations": (jobs.coco_annotations, coco_sql.COCO_ANNOTATIONS_SQL),
+    "annotations_by_file": (jobs.annotations_by_file, coco_sql.ANNOTATIONS_BY_FILE_SQL),
 }
 
 # Jobs whose interesting cases (crowded images) appear only at the larger scale.
-LARGER_SCALE = ["merge_crowded", "crowd_adjusted_counts", "nms"]
+LARGER_SCALE = ["merge_crowded", "crowd_adjusted_counts", "nms", "best_checkpoints", "run_summary"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tubetally.operators import crowd
+from tubetally.operators import datasets as ds
 from tubetally.operators import detections as det
 from tubetally.operators import evaluation as ev
 from tubetally.operators import suppression as sup
+from tubetally.operators import training as tr
+from tubetally.sources import coco
 from tubetally.sources import images as img
 from tubetally.sources import labels as lab
 from tubetally.sources.tables import read_table
@@ -140,3 +143,54 @@ def merge_crowded(spark: SparkSession, tables_dir: str) -> DataFrame:
 def crowd_adjusted_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-image count after filter, suppression and crowd merging."""
     return crowd.crowd_adjusted_counts(nms(spark, tables_dir), 50, 20.0)
+
+
+# ---- training logs -------------------------------------------------------------
+
+
+def metric_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and epoch, the seven headline metrics of the latest log entry."""
+    return tr.metric_history(_t(spark, tables_dir, "train_logs"))
+
+
+def best_checkpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, the best epoch on validation box loss and the patience stop."""
+    return tr.best_checkpoints(_t(spark, tables_dir, "train_logs"), "val_box_loss", "min", 100)
+
+
+def training_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long-form loss, metric and learning-rate series with seconds per epoch."""
+    return tr.training_curves(_t(spark, tables_dir, "train_logs"))
+
+
+def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: length, timing and final/best precision, recall and mAP."""
+    return tr.run_summary(_t(spark, tables_dir, "train_logs"))
+
+
+# ---- datasets and COCO ------------------------------------------------------------
+
+
+def steps_per_epoch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Images and batches of 4 per split."""
+    return ds.steps_per_epoch(_t(spark, tables_dir, "photos"), 4)
+
+
+def training_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shuffled batches of 4 per split for 3 epochs, seed 42."""
+    return ds.training_batches(_t(spark, tables_dir, "photos"), batch_size=4, epochs=3, seed=42)
+
+
+def coco_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flattened COCO image lists, later duplicates winning."""
+    return coco.coco_images(_t(spark, tables_dir, "coco_docs"))
+
+
+def coco_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flattened COCO annotations with box checks and validity."""
+    return coco.coco_annotations(_t(spark, tables_dir, "coco_docs"))
+
+
+def annotations_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid COCO annotations per image file name with integer corners."""
+    return coco.annotations_by_file(_t(spark, tables_dir, "coco_docs"))
