@@ -9,16 +9,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tubetally.functions.codecs import reply_codec
+
 from tubetally.operators import crowd
 from tubetally.operators import datasets as ds
 from tubetally.operators import detections as det
 from tubetally.operators import evaluation as ev
+from tubetally.operators import images as ims
+from tubetally.operators import inference as inf
+from tubetally.operators import masks as mk
+from tubetally.operators import requests as rq
 from tubetally.operators import suppression as sup
 from tubetally.operators import training as tr
+from tubetally.plans import cascade as cas
+from tubetally.plans import replies as rp
 from tubetally.sources import coco
 from tubetally.sources import images as img
 from tubetally.sources import labels as lab
+from tubetally.session import scratch_path
 from tubetally.sources.tables import read_table
+from tubetally.streaming import count_stream as cs
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -194,3 +204,158 @@ def coco_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def annotations_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid COCO annotations per image file name with integer corners."""
     return coco.annotations_by_file(_t(spark, tables_dir, "coco_docs"))
+
+
+# ---- images and masks ----------------------------------------------------------------
+
+
+def decode_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Image files decoded to BGR rasters; unreadable bodies flagged."""
+    return ims.decode_images(_t(spark, tables_dir, "photos"))
+
+
+def encode_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded rasters encoded back to image bytes (reply codec)."""
+    return ims.encode_images(ims.decoded_rasters(_t(spark, tables_dir, "photos")), reply_codec())
+
+
+def enhance_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grey edge map of every readable image."""
+    return ims.enhance_images(ims.decoded_rasters(_t(spark, tables_dir, "photos")))
+
+
+def overlay_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strong edges painted black onto every readable image."""
+    return ims.overlay_edges(ims.decoded_rasters(_t(spark, tables_dir, "photos")), 120, 100)
+
+
+def balance_brightness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lightness-equalised copy of every readable image."""
+    return ims.balance_brightness(ims.decoded_rasters(_t(spark, tables_dir, "photos")))
+
+
+def prepare_tensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """256 x 256 BGR tensors in [0, 1] of every readable image."""
+    return ims.prepare_tensors(ims.decoded_rasters(_t(spark, tables_dir, "photos")), 256, "bgr")
+
+
+def _masks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mk.image_masks(_t(spark, tables_dir, "photos"), _t(spark, tables_dir, "seg_maps"), 0.4)
+
+
+def threshold_masks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Foreground runs of segmenter maps thresholded at 0.4 at photo size."""
+    return mk.threshold_masks(_masks(spark, tables_dir))
+
+
+def mask_roi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Padded, clamped region of interest per image (null when empty)."""
+    return mk.mask_roi(_masks(spark, tables_dir), 5)
+
+
+def count_blobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """8-connected foreground regions per image."""
+    return mk.count_blobs(_masks(spark, tables_dir))
+
+
+def crop_to_roi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each photo cut to its region of interest, half-open."""
+    photos = _t(spark, tables_dir, "photos")
+    rois = mk.mask_roi(_masks(spark, tables_dir), 5).where("x1 IS NOT NULL").select("image_id", "x1", "y1", "x2", "y2")
+    return ims.crop_images(ims.decoded_rasters(photos.join(rois.select("image_id"), "image_id", "left_semi")).join(rois, "image_id"))
+
+
+def cascade_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detector count after suppression when positive, else the blob count."""
+    return cas.cascade_counts(_t(spark, tables_dir, "photos"), _t(spark, tables_dir, "seg_maps"), _boxes(spark, tables_dir))
+
+
+def evaluate_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pipe class, the share of images whose fused count equals the label count."""
+    return cas.evaluate_cascade(
+        _t(spark, tables_dir, "photos"),
+        _t(spark, tables_dir, "label_files"),
+        _t(spark, tables_dir, "seg_maps"),
+        _boxes(spark, tables_dir),
+        _t(spark, tables_dir, "pipe_classes"),
+    )
+
+
+def evaluate_cascade_class_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As the cascade evaluation, counting only detector boxes of the folder's class."""
+    return cas.evaluate_cascade(
+        _t(spark, tables_dir, "photos"),
+        _t(spark, tables_dir, "label_files"),
+        _t(spark, tables_dir, "seg_maps"),
+        _boxes(spark, tables_dir),
+        _t(spark, tables_dir, "pipe_classes"),
+        class_filtered=True,
+    )
+
+
+def rasterize_masks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """256 x 256 segmentation training masks from COCO boxes, as value runs."""
+    docs = _t(spark, tables_dir, "coco_docs")
+    return mk.rasterize_masks(_t(spark, tables_dir, "photos"), coco.annotations_by_file(docs), docs, 256)
+
+
+def detect_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boxes of the model-free contrast detector on every readable image."""
+    return inf.detect_objects(ims.decoded_rasters(_t(spark, tables_dir, "photos")), inf.default_detector())
+
+
+def segment_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Foreground maps of the model-free contrast segmenter on every readable image."""
+    return inf.segment_images(ims.decoded_rasters(_t(spark, tables_dir, "photos")), inf.default_segmenter(), 0)
+
+
+def count_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cascade with both (model-free) models on every image file."""
+    return cas.count_cascade(_t(spark, tables_dir, "photos"), inf.default_segmenter(), inf.default_detector())
+
+
+# ---- requests and replies ------------------------------------------------------------------
+
+
+def parse_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted request messages with their image field."""
+    return rq.parse_requests(_t(spark, tables_dir, "pipe_requests"))
+
+
+def reject_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request messages the parser drops, with the reason."""
+    return rq.reject_requests(_t(spark, tables_dir, "pipe_requests"))
+
+
+def decode_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted requests' base64 image text as bytes, or an error flag."""
+    return rq.decode_payloads(rq.parse_requests(_t(spark, tables_dir, "pipe_requests")))
+
+
+def decode_request_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rasters of accepted requests' payloads, non-images flagged."""
+    return rq.decode_request_images(decode_payloads(spark, tables_dir))
+
+
+def count_requests_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill replies over the landed request table (model-free detector)."""
+    return rp.count_requests_batch(_t(spark, tables_dir, "pipe_requests"), inf.default_detector())
+
+
+def count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the streaming counter over the landed requests until caught up; return its replies.
+
+    The stream reads the request table as a file stream, writes replies to a
+    parquet sink with its checkpoint in the session's checkpoint folder, and
+    the sink is read back.
+    """
+    base = scratch_path(spark, "count-stream")
+    stream = cs.read_requests_files(spark, tables_dir, glob="pipe_requests.parquet")
+    replies = cs.count_stream(stream, inf.default_detector())
+    query = cs.start_reply_sink(
+        replies.drop("value"), checkpoint=f"{base}/checkpoint", path=f"{base}/replies", available_now=True
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{base}/replies").select(
+        "kafka_partition", "kafka_offset", "msg_key", "status", "total_pipe", "error_message", "processed_time", "out_image"
+    )
