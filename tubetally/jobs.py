@@ -8,6 +8,7 @@ returns a lazy DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tubetally.functions.codecs import reply_codec
 
@@ -22,6 +23,8 @@ from tubetally.operators import requests as rq
 from tubetally.operators import suppression as sup
 from tubetally.operators import training as tr
 from tubetally.plans import cascade as cas
+from tubetally.plans import enhanced as enh
+from tubetally.plans import training_data as td
 from tubetally.plans import replies as rp
 from tubetally.sources import coco
 from tubetally.sources import images as img
@@ -359,3 +362,59 @@ def count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/replies").select(
         "kafka_partition", "kafka_offset", "msg_key", "status", "total_pipe", "error_message", "processed_time", "out_image"
     )
+
+
+# ---- enhanced counting, annotation and training data ------------------------------------------
+
+
+def count_enhanced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edge-enhance, overlay, detect, keep >= 0.34, number, draw: per image file."""
+    return enh.count_enhanced(_t(spark, tables_dir, "photos"), inf.default_detector(), reply_codec=reply_codec())
+
+
+def evaluate_enhanced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pipe class, the share of labelled images whose enhanced count is exact."""
+    return enh.evaluate_enhanced(
+        _t(spark, tables_dir, "photos"),
+        _t(spark, tables_dir, "label_files"),
+        _t(spark, tables_dir, "pipe_classes"),
+        inf.default_detector(),
+    )
+
+
+def enhance_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the edge-enhanced split dataset with unchanged labels; return its manifest.
+
+    The manifest lists every written image with its size in bytes and whether
+    its label file was copied; unlabelled images are reported with
+    ``has_label`` false.
+    """
+    images, labels, unlabelled = enh.enhanced_dataset(_t(spark, tables_dir, "photos"), _t(spark, tables_dir, "label_files"))
+    out = scratch_path(spark, "enhanced-dataset")
+    enh.write_dataset(images, labels, out)
+    written = spark.read.parquet(f"{out}/images").select("split", "file_name", "image_id", F.length("content").alias("n_bytes"))
+    missing = unlabelled.select("image_id", F.lit(False).alias("has_label"))
+    return written.join(missing, "image_id", "left").select(
+        "split", "file_name", "image_id", "n_bytes", F.coalesce("has_label", F.lit(True)).alias("has_label")
+    )
+
+
+def annotate_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept detections (>= 0.34) drawn as green boxes onto each photo, encoded."""
+    photos = _t(spark, tables_dir, "photos")
+    numbered = det.number_detections(det.filter_detections(_boxes(spark, tables_dir), 0.34))
+    kept = det.filter_detections(_boxes(spark, tables_dir), 0.34).select("image_id", "det_id", "x2", "y2")
+    boxes = numbered.join(kept, ["image_id", "det_id"]).groupBy("image_id").agg(
+        F.collect_list(
+            F.struct("n", F.col("label_x").alias("x1"), (F.col("label_y") + 10).alias("y1"), "x2", "y2", "caption_count")
+        ).alias("boxes")
+    )
+    rasters = ims.decoded_rasters(photos.join(boxes.select("image_id"), "image_id", "left_semi"))
+    return ims.annotate_images(rasters.join(boxes, "image_id"), reply_codec())
+
+
+def prepare_mask_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per epoch, batches of 4 resized RGB tensors with their COCO masks (2 epochs, seed 42)."""
+    return td.prepare_mask_batches(
+        _t(spark, tables_dir, "photos"), _t(spark, tables_dir, "coco_docs"), batch_size=4, epochs=2, seed=42
+    )

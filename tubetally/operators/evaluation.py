@@ -99,14 +99,16 @@ def labelled_truth(images: DataFrame, label_files: DataFrame) -> DataFrame:
 
 
 def class_folder_images(
-    photos: DataFrame, classes: DataFrame, mode: str = "plan1", match: str = "exact"
+    photos: DataFrame, classes: DataFrame, mode: str = "plan1", match: str = "exact", extra: tuple = ()
 ) -> DataFrame:
     """Images of class folders with the folder's class id.
 
     ``mode`` picks the listing (``plan1`` any depth, ``plan2`` direct files);
-    ``match`` is ``exact`` (folder equals a class name) or ``normalized``.
+    ``match`` is ``exact`` (folder equals a class name) or ``normalized``. The
+    class table is broadcast, so ``extra`` columns such as ``content`` stay
+    where they were read.
     """
-    listed = list_images(photos).where(F.col("mode") == mode).select("image_id", "path", "folder")
+    listed = list_images(photos, extra=extra).where(F.col("mode") == mode).select("image_id", "path", "folder", *extra)
     pipes = classes.where(~F.col("is_background")).select("class_id", "class_name")
     if match == "exact":
         lookup = F.broadcast(pipes.select(F.col("class_name").alias("_key"), "class_id"))

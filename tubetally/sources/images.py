@@ -73,12 +73,15 @@ def path_parts(path: Column, class_root: str = CLASS_ROOT, split_root: str = SPL
     )
 
 
-def list_images(photos: DataFrame, class_root: str = CLASS_ROOT, split_root: str = SPLIT_ROOT) -> DataFrame:
+def list_images(
+    photos: DataFrame, class_root: str = CLASS_ROOT, split_root: str = SPLIT_ROOT, extra: tuple = ()
+) -> DataFrame:
     """One row per (mode, file) that the mode's workflow visits.
 
     A single pass over the listing: each file carries the array of modes that
     select it, which is then exploded, so the four listings cost one scan.
     Content is not looked at, so junk bodies with an image extension are listed.
+    ``extra`` columns (such as ``content``) are carried along without a join.
     """
     p = path_parts(F.col("path"), class_root, split_root)
     modes = F.array_compact(
@@ -90,7 +93,7 @@ def list_images(photos: DataFrame, class_root: str = CLASS_ROOT, split_root: str
         )
     )
     return (
-        photos.select("image_id", "path")
+        photos.select("image_id", "path", *extra)
         .withColumn("_p", p)
         .select(
             F.explode(modes).alias("mode"),
@@ -100,6 +103,7 @@ def list_images(photos: DataFrame, class_root: str = CLASS_ROOT, split_root: str
             F.col("_p.folder").alias("folder"),
             stem(F.col("path")).alias("stem"),
             F.lower(raw_extension(F.col("path"))).alias("ext"),
+            *extra,
         )
     )
 
