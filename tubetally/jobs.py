@@ -19,6 +19,7 @@ from tubetally.operators import evaluation as ev
 from tubetally.operators import images as ims
 from tubetally.operators import inference as inf
 from tubetally.operators import masks as mk
+from tubetally.operators import metrics as mt
 from tubetally.operators import requests as rq
 from tubetally.operators import suppression as sup
 from tubetally.operators import training as tr
@@ -418,3 +419,18 @@ def prepare_mask_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return td.prepare_mask_batches(
         _t(spark, tables_dir, "photos"), _t(spark, tables_dir, "coco_docs"), batch_size=4, epochs=2, seed=42
     )
+
+
+# ---- detection accuracy ------------------------------------------------------------------------
+
+
+def label_boxes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled objects of split-layout images as pixel corner boxes."""
+    return mt.label_boxes(_t(spark, tables_dir, "photos"), _t(spark, tables_dir, "label_files"))
+
+
+def detection_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision, recall, AP50 and AP50-95 per detector model and pipe class."""
+    return mt.detection_metrics(
+        _t(spark, tables_dir, "photos"), _t(spark, tables_dir, "label_files"), _t(spark, tables_dir, "detections")
+    )
