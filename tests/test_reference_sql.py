@@ -14,9 +14,14 @@ from tubetally.operators import (
     datasets_sql,
     detections_sql,
     evaluation_sql,
+    images_sql,
+    masks_sql,
+    metrics_sql,
+    requests_sql,
     suppression_sql,
     training_sql,
 )
+from tubetally.plans import cascade_sql
 from tubetally.sources import coco_sql, sources_sql
 from tubetally.sources.tables import WORKLOAD_TABLES
 
@@ -47,6 +52,21 @@ CASES = {
     "coco_images": (jobs.coco_images, coco_sql.COCO_IMAGES_SQL),
     "coco_annotations": (jobs.coco_annotations, coco_sql.COCO_ANNOTATIONS_SQL),
     "annotations_by_file": (jobs.annotations_by_file, coco_sql.ANNOTATIONS_BY_FILE_SQL),
+    "threshold_masks": (jobs.threshold_masks, masks_sql.THRESHOLD_MASKS_SQL),
+    "mask_roi": (jobs.mask_roi, masks_sql.MASK_ROI_SQL),
+    "count_blobs": (jobs.count_blobs, masks_sql.COUNT_BLOBS_SQL),
+    "decode_images": (jobs.decode_images, images_sql.DECODE_IMAGES_SQL),
+    "crop_to_roi": (jobs.crop_to_roi, images_sql.CROP_TO_ROI_SQL),
+    "cascade_counts": (jobs.cascade_counts, cascade_sql.CASCADE_COUNTS_SQL),
+    "evaluate_cascade": (jobs.evaluate_cascade, cascade_sql.EVALUATE_CASCADE_SQL),
+    "evaluate_cascade_class_filtered": (
+        jobs.evaluate_cascade_class_filtered,
+        cascade_sql.EVALUATE_CASCADE_CLASS_FILTERED_SQL,
+    ),
+    "parse_requests": (jobs.parse_requests, requests_sql.PARSE_REQUESTS_SQL),
+    "reject_requests": (jobs.reject_requests, requests_sql.REJECT_REQUESTS_SQL),
+    "decode_payloads": (jobs.decode_payloads, requests_sql.DECODE_PAYLOADS_SQL),
+    "label_boxes": (jobs.label_boxes, metrics_sql.LABEL_BOXES_SQL),
 }
 
 # Jobs whose interesting cases (crowded images) appear only at the larger scale.
