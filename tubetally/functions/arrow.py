@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+from tubetally.session import ship_package
+
 
 def as_struct(schema: str | StructType) -> StructType:
     return schema if isinstance(schema, StructType) else _parse_datatype_string(schema)
@@ -36,12 +38,27 @@ def _column(values: list, field: pa.Field) -> pa.Array:
     return pa.array(values, type=field.type)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin an under-partitioned input before heavy per-row work.
+
+    A small table read from a single file arrives as one partition, which
+    would put every image of the job into one task. When the input has fewer
+    partitions than the cluster's default parallelism it is spread evenly;
+    a large input, already split into many partitions, is left untouched.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def map_rows(
     df: DataFrame,
     per_row: Callable[[dict], Iterable[dict]],
     schema: str | StructType,
 ) -> DataFrame:
     """Apply ``per_row(row_dict) -> iterable of output dicts`` to every row."""
+    ship_package(df.sparkSession)
     spark_schema = as_struct(schema)
     arrow_schema = to_arrow_schema(spark_schema)
     names = [f.name for f in spark_schema.fields]

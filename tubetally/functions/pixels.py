@@ -173,7 +173,10 @@ def resize_nearest(img: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
 
 
 def resize_bilinear(img: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
-    """Bilinear resample with half-pixel centres, positions clamped to the image (float64)."""
+    """Bilinear resample with half-pixel centres, positions clamped to the image.
+
+    Separable: columns are interpolated first, then rows (float64 result).
+    """
     h, w = img.shape[:2]
 
     def axis(n_out, n_in):
@@ -188,9 +191,9 @@ def resize_bilinear(img: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
     if src.ndim == 2:
         src = src[:, :, None]
     fx3 = fx[None, :, None]
-    top = src[y0][:, x0] * (1 - fx3) + src[y0][:, x1] * fx3
-    bottom = src[y1][:, x0] * (1 - fx3) + src[y1][:, x1] * fx3
-    out = top * (1 - fy)[:, None, None] + bottom * fy[:, None, None]
+    cols = src[:, x0] * (1 - fx3) + src[:, x1] * fx3
+    fy3 = fy[:, None, None]
+    out = cols[y0] * (1 - fy3) + cols[y1] * fy3
     return out if img.ndim == 3 else out[:, :, 0]
 
 

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tubetally.session import ship_package
+
 MERGED_SCHEMA = "image_id long, cluster_min_det long, n_members int, x1 int, y1 int, x2 int, y2 int"
 
 
@@ -83,6 +85,7 @@ def merge_crowded(boxes: DataFrame, crowded_threshold: int = 50, eps: float = 20
     class or confidence. ``cluster_min_det`` is the smallest ``det_id`` of the
     cluster (the box's own id for sparse images).
     """
+    ship_package(boxes.sparkSession)
     counted = boxes.select("image_id", "det_id", "x1", "y1", "x2", "y2").withColumn(
         "_n", F.count(F.lit(1)).over(Window.partitionBy("image_id"))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tubetally.functions import pixels as px
-from tubetally.functions.arrow import map_rows
+from tubetally.functions.arrow import map_rows, spread
 from tubetally.functions.codecs import default_codec
 from tubetally.sources.images import has_image_extension
 
@@ -50,7 +50,7 @@ def decode_images(photos: DataFrame, codec=None) -> DataFrame:
     Unreadable bodies keep their row with null raster fields and ``is_error``.
     """
     codec = codec or default_codec()
-    images = photos.where(has_image_extension(F.col("path"))).select("image_id", "path", "content")
+    images = spread(photos.where(has_image_extension(F.col("path"))).select("image_id", "path", "content"))
 
     def per_row(row):
         arr = codec.decode(row["content"])

@@ -3,8 +3,8 @@
 Ground truth comes from label files of split-layout images (box fractions
 times the image size). Per model, image and class, detections are matched
 greedily by confidence to the unmatched truth box of highest IoU at each
-threshold 0.50, 0.55, ..., 0.95 — a fold over the image's sorted detections
-that runs in the JVM. Average precision then needs running true-positive
+threshold 0.50, 0.55, ..., 0.95 — a small sequential step per image and
+class, done with numpy inside one Arrow pass. Average precision then needs running true-positive
 counts in confidence order across all images of a (model, class,
 threshold); those come from :func:`tubetally.functions.prefix.running_counts`,
 so no task ever holds a whole class. AP averages, over recall points
@@ -15,9 +15,11 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tubetally.functions.arrow import map_rows
 from tubetally.functions.prefix import running_counts
 from tubetally.operators.detections import distinct_detections
 from tubetally.operators.evaluation import label_path, readable_images
@@ -57,29 +59,63 @@ def label_boxes(photos: DataFrame, label_files: DataFrame) -> DataFrame:
     )
 
 
-def _iou(a: str, b: str) -> str:
-    inter = (
-        f"(greatest(0D, least({a}.x2, {b}.x2) - greatest({a}.x1, {b}.x1))"
-        f" * greatest(0D, least({a}.y2, {b}.y2) - greatest({a}.y1, {b}.y1)))"
+def iou_matrix(dets: np.ndarray, truth: np.ndarray) -> np.ndarray:
+    """IoU of every detection (rows) with every truth box (columns), corners in double."""
+    ix = np.clip(np.minimum(dets[:, None, 2], truth[None, :, 2]) - np.maximum(dets[:, None, 0], truth[None, :, 0]), 0, None)
+    iy = np.clip(np.minimum(dets[:, None, 3], truth[None, :, 3]) - np.maximum(dets[:, None, 1], truth[None, :, 1]), 0, None)
+    inter = ix * iy
+    area_d = (dets[:, 2] - dets[:, 0]) * (dets[:, 3] - dets[:, 1])
+    area_t = (truth[:, 2] - truth[:, 0]) * (truth[:, 3] - truth[:, 1])
+    union = area_d[:, None] + area_t[None, :] - inter
+    with np.errstate(invalid="ignore", divide="ignore"):
+        return np.where(union > 0, inter / np.where(union > 0, union, 1), 0.0)
+
+
+def match_flags(dets: list, truth: list) -> dict[int, list[bool]]:
+    """Greedy matching of one image and class at every threshold.
+
+    ``dets`` are visited in the given order (confidence descending, ties by
+    ``det_id``); each takes the unmatched truth box of highest IoU (ties: the
+    lowest line) with IoU at or above the threshold.
+    """
+    n = len(dets)
+    if not truth:
+        return {t: [False] * n for t in THRESHOLDS}
+    order = np.argsort([g["line_no"] for g in truth], kind="stable")
+    truth = [truth[i] for i in order]
+    ious = iou_matrix(
+        np.array([[d["x1"], d["y1"], d["x2"], d["y2"]] for d in dets], dtype=np.float64),
+        np.array([[g["x1"], g["y1"], g["x2"], g["y2"]] for g in truth], dtype=np.float64),
     )
-    union = f"(({a}.x2 - {a}.x1) * ({a}.y2 - {a}.y1) + ({b}.x2 - {b}.x1) * ({b}.y2 - {b}.y1) - {inter})"
-    return f"(CASE WHEN {union} <= 0D THEN 0D ELSE {inter} / {union} END)"
-
-
-def _match_sql() -> str:
-    """Fold over sorted detections: each takes the unmatched truth box of
-    highest IoU (ties: lowest line) at or above ``t``."""
-    candidates = (
-        f"filter(truth, g -> NOT array_contains(acc.used, g.line_no) AND {_iou('d', 'g')} >= t)"
-    )
-    best = f"array_max(transform({candidates}, g -> named_struct('iou', {_iou('d', 'g')}, 'neg', -g.line_no, 'line', g.line_no)))"
-    return (
-        "aggregate(dets, named_struct('used', CAST(array() AS array<int>), "
-        "'out', CAST(array() AS array<struct<det_id:bigint,confidence:float,tp:boolean>>)), "
-        f"(acc, d) -> named_struct("
-        f"'used', IF({best} IS NULL, acc.used, array_append(acc.used, {best}.line)), "
-        f"'out', array_append(acc.out, named_struct('det_id', d.det_id, 'confidence', d.confidence, 'tp', {best} IS NOT NULL))"
-        f")).out"
+    out = {}
+    for t in THRESHOLDS:
+        threshold = t / 100
+        free = np.ones(len(truth), dtype=bool)
+        flags = []
+        for i in range(n):
+            cand = np.where(free & (ious[i] >= threshold), ious[i], -1.0)
+            j = int(np.argmax(cand))
+            if cand[j] >= 0:
+                free[j] = False
+                flags.append(True)
+            else:
+                flags.append(False)
+        out[t] = flags
+    return out
+
+
+def matched_detections(groups: DataFrame) -> DataFrame:
+    """Per threshold, whether each detection matched a truth box (one Arrow pass per image group)."""
+
+    def per_row(row):
+        flags = match_flags(row["dets"], row["truth"] or [])
+        for t, marks in flags.items():
+            for d, tp in zip(row["dets"], marks):
+                yield {"model": row["model"], "class_id": row["class_id"], "t_pct": t, "det_id": d["det_id"],
+                       "confidence": d["confidence"], "tp": tp}
+
+    return map_rows(
+        groups, per_row, "model string, class_id int, t_pct int, det_id long, confidence float, tp boolean"
     )
 
 
@@ -101,7 +137,6 @@ def detection_metrics(photos: DataFrame, label_files: DataFrame, detections: Dat
     scored = preds.select("model", "image_id").distinct()
     model_truth = truth.join(scored, "image_id")
     n_truth = model_truth.groupBy("model", "class_id").agg(F.count(F.lit(1)).alias("n_truth"))
-    n_det = preds.groupBy("model", "class_id").agg(F.count(F.lit(1)).alias("n_det"))
 
     det_lists = preds.groupBy("model", "image_id", "class_id").agg(
         F.sort_array(
@@ -111,17 +146,13 @@ def detection_metrics(photos: DataFrame, label_files: DataFrame, detections: Dat
     truth_lists = model_truth.groupBy("model", "image_id", "class_id").agg(
         F.collect_list(F.struct("line_no", "x1", "y1", "x2", "y2")).alias("truth")
     )
-    groups = det_lists.join(truth_lists, ["model", "image_id", "class_id"], "left").withColumn(
-        "truth", F.coalesce("truth", F.array().cast("array<struct<line_no:int,x1:double,y1:double,x2:double,y2:double>>"))
-    )
-    per_t = groups.select(
-        "model", "class_id", "dets", "truth", F.explode(F.array(*[F.lit(k) for k in THRESHOLDS])).alias("t_pct")
-    ).withColumn("t", F.col("t_pct").cast("double") / 100)
-    flags = per_t.select("model", "class_id", "t_pct", F.explode(F.expr(_match_sql())).alias("m")).select(
-        "model", "class_id", "t_pct", "m.det_id", "m.confidence", "m.tp"
-    )
+    groups = det_lists.join(truth_lists, ["model", "image_id", "class_id"], "left")
+    flags = matched_detections(groups)
     keys = ["model", "class_id", "t_pct"]
     ranked = running_counts(flags, keys, [F.desc("confidence"), F.asc("det_id")], "tp")
+    at50 = ranked.where(F.col("t_pct") == 50).groupBy("model", "class_id").agg(
+        F.count(F.lit(1)).alias("n_det"), F.count_if("tp").alias("tp50")
+    )
     tps = ranked.where(F.col("tp")).join(n_truth, ["model", "class_id"])
     bucket = F.floor(F.col("hits") * 100 / F.col("n_truth"))
     best = tps.groupBy(*keys, bucket.alias("b")).agg(F.max(F.col("hits") / F.col("rank")).alias("p"))
@@ -131,17 +162,13 @@ def detection_metrics(photos: DataFrame, label_files: DataFrame, detections: Dat
             "aggregate(sequence(0, 100), 0D, (s, r) -> s + coalesce(array_max(transform(filter(curve, c -> c.b >= r), c -> c.p)), 0D)) / 101"
         ).alias("ap"),
     )
-    tp50 = flags.where(F.col("t_pct") == 50).groupBy("model", "class_id").agg(F.count_if("tp").alias("tp50"))
+    ap_by_class = ap.groupBy("model", "class_id").agg(
+        F.max(F.when(F.col("t_pct") == 50, F.col("ap"))).alias("ap50"), F.sum("ap").alias("_ap_sum")
+    )
     summary = (
         n_truth.where(F.col("class_id").between(0, 6))
-        .join(n_det, ["model", "class_id"], "left")
-        .join(tp50, ["model", "class_id"], "left")
-        .join(ap.where(F.col("t_pct") == 50).select("model", "class_id", F.col("ap").alias("ap50")), ["model", "class_id"], "left")
-        .join(
-            ap.groupBy("model", "class_id").agg(F.sum("ap").alias("_ap_sum")),
-            ["model", "class_id"],
-            "left",
-        )
+        .join(at50, ["model", "class_id"], "left")
+        .join(ap_by_class, ["model", "class_id"], "left")
     )
     n_det_col = F.coalesce("n_det", F.lit(0))
     return summary.select(

@@ -3,9 +3,9 @@
 A message is accepted when its value is valid UTF-8 holding exactly one
 strict JSON value (double quotes only; white space around it allowed) that
 is an object with the key ``image``. The check runs in the JVM with the
-variant parser: the trimmed text must parse on its own, and wrapped as
-``[text]`` and ``[text,0]`` it must give arrays of one and two elements, which
-rejects trailing content the parser would otherwise ignore. Everything the
+variant parser: wrapped as ``[text]`` and ``[text,0]`` the trimmed text must
+give arrays of one and two elements, which rejects trailing content the
+parser would otherwise ignore. Everything the
 parser does not accept goes to a quarantine table with its reason, so no
 message disappears silently.
 """
@@ -27,27 +27,29 @@ def distinct_messages(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["kafka_partition", "kafka_offset"])
 
 
-def _array_len_is(wrapped: Column, n: int) -> Column:
-    v = F.try_parse_json(wrapped)
-    has_last = F.variant_get(v, f"$[{n - 1}]", "variant").isNotNull() if n > 0 else F.lit(True)
+def _array_of(v: Column, n: int) -> Column:
+    """The variant is an array of exactly ``n`` elements."""
     return (
         F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False))
-        & has_last
+        & F.variant_get(v, f"$[{n - 1}]", "variant").isNotNull()
         & F.variant_get(v, f"$[{n}]", "variant").isNull()
     )
 
 
 def classify(requests: DataFrame) -> DataFrame:
-    """Adds ``_doc`` (the parsed value) and ``reason`` (null when accepted)."""
+    """Adds ``_doc`` (the parsed value) and ``reason`` (null when accepted).
+
+    The text is parsed wrapped as ``[text]`` (the value is its only element)
+    and as ``[text,0]`` (two elements), each once per row: the parse sits in
+    a generator, so the optimiser cannot copy it into later filters.
+    """
     text = F.when(F.is_valid_utf8(F.col("msg_value")), F.col("msg_value").cast("string"))
     trimmed = F.regexp_replace(text, _JSON_SPACE, "")
-    doc = F.try_parse_json(trimmed)
-    one_value = (
-        doc.isNotNull()
-        & _array_len_is(F.concat(F.lit("["), trimmed, F.lit("]")), 1)
-        & _array_len_is(F.concat(F.lit("["), trimmed, F.lit(",0]")), 2)
-    )
-    staged = requests.withColumn("_doc", F.when(F.coalesce(one_value, F.lit(False)), doc))
+    single = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]")))
+    pair = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit(",0]")))
+    one_value = F.coalesce(_array_of(single, 1) & _array_of(pair, 2), F.lit(False))
+    parsed = F.struct(F.when(one_value, F.variant_get(single, "$[0]", "variant")).alias("_doc"))
+    staged = requests.select("*", F.inline(F.array(parsed)))
     is_object = F.coalesce(F.schema_of_variant(F.col("_doc")).startswith("OBJECT"), F.lit(False))
     has_image = F.variant_get(F.col("_doc"), "$.image", "variant").isNotNull()
     reason = (

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tubetally.functions import pixels as px
-from tubetally.functions.arrow import map_rows
+from tubetally.functions.arrow import map_rows, spread
 from tubetally.functions.codecs import default_codec
 from tubetally.operators import evaluation as ev
 from tubetally.operators.inference import default_detector
@@ -79,7 +79,7 @@ def enhanced_counts(
                "annotated": reply_codec.encode(overlay) if draw else None}
 
     keep = ["image_id", "path", "content"] + ([class_column] if class_column else [])
-    return map_rows(images.select(*keep), per_row, ENHANCED_SCHEMA)
+    return map_rows(spread(images.select(*keep)), per_row, ENHANCED_SCHEMA)
 
 
 def count_enhanced(photos: DataFrame, detector=None, expected_class: int | None = None, **kw) -> DataFrame:

@@ -74,3 +74,34 @@ def _count():
 
 
 _counter = _count()
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Jobs send Python functions to executors; the workers must import
+    ``tubetally``. When the package is installed on the cluster this is a
+    no-op; when it runs from a source checkout it is zipped once per Spark
+    context and added with ``addPyFile``, which distributes it to every node.
+    """
+    import zipfile
+    from pathlib import Path
+
+    import tubetally
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    _SHIPPED.add(key)
+    package_dir = Path(tubetally.__file__).resolve().parent
+    if "site-packages" in package_dir.parts or "dist-packages" in package_dir.parts:
+        return
+    archive = Path(tempfile.mkdtemp(prefix="tubetally-pkg-")) / "tubetally.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for source in sorted(package_dir.rglob("*.py")):
+            zf.write(source, source.relative_to(package_dir.parent).as_posix())
+    sc.addPyFile(str(archive))
