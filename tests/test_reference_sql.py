@@ -17,6 +17,7 @@ from tubetally.operators import (
     images_sql,
     masks_sql,
     metrics_sql,
+    reports_sql,
     requests_sql,
     suppression_sql,
     training_sql,
@@ -67,6 +68,11 @@ CASES = {
     "reject_requests": (jobs.reject_requests, requests_sql.REJECT_REQUESTS_SQL),
     "decode_payloads": (jobs.decode_payloads, requests_sql.DECODE_PAYLOADS_SQL),
     "label_boxes": (jobs.label_boxes, metrics_sql.LABEL_BOXES_SQL),
+    "reject_label_lines": (jobs.reject_label_lines, reports_sql.REJECT_LABEL_LINES_SQL),
+    "rejected_annotations": (jobs.rejected_annotations, reports_sql.REJECTED_ANNOTATIONS_SQL),
+    "unmatched_folders": (jobs.unmatched_folders, reports_sql.UNMATCHED_FOLDERS_SQL),
+    "unlabelled_images": (jobs.unlabelled_images, reports_sql.UNLABELLED_IMAGES_SQL),
+    "decode_errors": (jobs.decode_errors, reports_sql.DECODE_ERRORS_SQL),
 }
 
 # Jobs whose interesting cases (crowded images) appear only at the larger scale.

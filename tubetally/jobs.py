@@ -434,3 +434,31 @@ def detection_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mt.detection_metrics(
         _t(spark, tables_dir, "photos"), _t(spark, tables_dir, "label_files"), _t(spark, tables_dir, "detections")
     )
+
+
+# ---- quarantine and reports ------------------------------------------------------------------------
+
+
+def reject_label_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-blank label lines the parser skips, with path, line number and text."""
+    return lab.reject_label_lines(_t(spark, tables_dir, "label_files"))
+
+
+def rejected_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orphan COCO annotations and those with a malformed box, with the reason."""
+    return coco.rejected_annotations(_t(spark, tables_dir, "coco_docs"))
+
+
+def unmatched_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class folders that match no pipe class even after normalising."""
+    return ev.unmatched_folders(resolve_classes(spark, tables_dir))
+
+
+def unlabelled_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Image files without a label file."""
+    return ev.unlabelled_images(pair_labels(spark, tables_dir))
+
+
+def decode_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Image files whose bytes do not decode."""
+    return ims.decode_errors(ims.decode_images(_t(spark, tables_dir, "photos")))

@@ -9,7 +9,7 @@ FROM (
 QUALIFY row_number() OVER (PARTITION BY doc_id, img.id ORDER BY pos DESC) = 1
 """
 
-_ANNS = f"""
+CHECKED_ANNOTATIONS = f"""
 SELECT a.doc_id, a.pos::INT AS pos, a.ann.id AS ann_id, a.ann.image_id AS coco_image_id,
        a.ann.category_id AS category_id, a.ok,
        CASE WHEN a.ok THEN a.ann.bbox[1] END AS bbox_x, CASE WHEN a.ok THEN a.ann.bbox[2] END AS bbox_y,
@@ -24,7 +24,7 @@ LEFT JOIN ({COCO_IMAGES_SQL}) i ON i.doc_id = a.doc_id AND i.coco_image_id = a.a
 
 COCO_ANNOTATIONS_SQL = f"""
 SELECT doc_id, pos, ann_id, coco_image_id, category_id, bbox_x, bbox_y, bbox_w, bbox_h, ok AND listed AS valid
-FROM ({_ANNS})
+FROM ({CHECKED_ANNOTATIONS})
 """
 
 ANNOTATIONS_BY_FILE_SQL = f"""
@@ -33,5 +33,5 @@ SELECT doc_id, file_name,
        ann_id, category_id,
        round_even(bbox_x, 0)::INT AS x1, round_even(bbox_y, 0)::INT AS y1,
        round_even(bbox_x + bbox_w, 0)::INT AS x2, round_even(bbox_y + bbox_h, 0)::INT AS y2
-FROM ({_ANNS}) WHERE ok AND listed
+FROM ({CHECKED_ANNOTATIONS}) WHERE ok AND listed
 """
