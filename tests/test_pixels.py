@@ -79,7 +79,7 @@ def test_components_match_a_flood_fill():
 
 
 def test_full_mask_roi_ends_at_last_pixel_and_empty_is_null(spark):
-    rows = [(1, 10, 8, [{"y": y, "x_start": 0, "x_end": 10} for y in range(8)], 1), (2, 10, 8, [], 0)]
+    rows = [(1, 10, 8, list(range(8)), [0] * 8, [10] * 8, 1), (2, 10, 8, [], [], [], 0)]
     df = spark.createDataFrame(rows, masks.MASK_SCHEMA)
     out = {r.image_id: r for r in masks.mask_roi(df, 5).collect()}
     assert (out[1].x1, out[1].y1, out[1].x2, out[1].y2) == (0, 0, 9, 7)
@@ -101,7 +101,7 @@ def test_image_masks_match_pixel_loop(spark):
             v = prob[min(y * 6 // 13, 5) * 4 + min(x * 4 // 17, 3)]
             want[y, x] = bool(v > np.float32(0.4))
     ys, x0, x1 = components.mask_runs(want)
-    assert [(r.y, r.x_start, r.x_end) for r in got.runs] == list(zip(ys.tolist(), x0.tolist(), x1.tolist()))
+    assert list(zip(got.run_y, got.run_x_start, got.run_x_end)) == list(zip(ys.tolist(), x0.tolist(), x1.tolist()))
     assert got.n_blobs == _bfs_count(want)
 
 

@@ -266,7 +266,7 @@ def crop_to_roi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each photo cut to its region of interest, half-open."""
     photos = _t(spark, tables_dir, "photos")
     rois = mk.mask_roi(_masks(spark, tables_dir), 5).where("x1 IS NOT NULL").select("image_id", "x1", "y1", "x2", "y2")
-    return ims.crop_images(ims.decoded_rasters(photos.join(rois.select("image_id"), "image_id", "left_semi")).join(rois, "image_id"))
+    return ims.crop_photos(photos.join(rois, "image_id"))
 
 
 def cascade_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

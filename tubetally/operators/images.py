@@ -146,6 +146,23 @@ def crop_images(rasters_with_roi: DataFrame) -> DataFrame:
     return _map_raster(rasters_with_roi.where(F.col("x1").isNotNull()), crop, "image_id long, height int, width int, data binary")
 
 
+def crop_photos(photos_with_roi: DataFrame, codec=None) -> DataFrame:
+    """Decode each photo and cut it to its ROI (``x1, y1, x2, y2``, half-open) in one pass."""
+    codec = codec or default_codec()
+
+    def per_row(row):
+        arr = codec.decode(row["content"])
+        if arr is None or row.get("x1") is None:
+            return
+        yield {"image_id": row["image_id"], **raster_fields(arr[row["y1"] : row["y2"], row["x1"] : row["x2"]])}
+
+    return map_rows(
+        photos_with_roi.select("image_id", "content", "x1", "y1", "x2", "y2"),
+        per_row,
+        "image_id long, height int, width int, data binary",
+    )
+
+
 def annotate_images(rasters_with_boxes: DataFrame, codec=None, caption: str = "caption_count") -> DataFrame:
     """Draw each image's boxes as green 2-pixel rectangles and encode the result.
 
