@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tubetally.operators.evaluation import readable_images
+from tubetally.functions.bmp import header_columns
 from tubetally.sources.images import list_images
 
 SPLITS = ("train", "valid", "test")
@@ -46,16 +46,16 @@ def steps_per_epoch(photos: DataFrame, batch_size: int = 4, splits=SPLITS) -> Da
 def shuffled_positions(images: DataFrame, epochs: int, seed: int, n_buckets: int = 1024) -> DataFrame:
     """Position of each image in a seeded pseudo-random order per (split, epoch).
 
-    ``images`` holds ``split, image_id``. Output adds ``epoch`` and ``pos``
-    (0-based, dense per split and epoch).
+    ``images`` holds ``split, image_id`` (other columns are carried along).
+    Output adds ``epoch`` and ``pos`` (0-based, dense per split and epoch).
     """
     keyed = images.select(
-        "split", "image_id", F.explode(F.sequence(F.lit(1), F.lit(int(epochs)))).alias("epoch")
+        "*", F.explode(F.sequence(F.lit(1), F.lit(int(epochs)))).alias("epoch")
     ).withColumn("_h", F.xxhash64(F.lit(int(seed)), F.col("split"), F.col("epoch"), F.col("image_id")))
     keyed = keyed.withColumn("_b", F.pmod(F.col("_h"), F.lit(n_buckets)))
     within = F.row_number().over(Window.partitionBy("split", "epoch", "_b").orderBy("_h", "image_id")) - 1
     ranked = keyed.withColumn("_r", within)
-    sizes = keyed.groupBy("split", "epoch", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = ranked.groupBy("split", "epoch", "_b").agg((F.max("_r") + 1).alias("_n"))
     offsets = sizes.withColumn(
         "_off",
         F.coalesce(
@@ -65,8 +65,9 @@ def shuffled_positions(images: DataFrame, epochs: int, seed: int, n_buckets: int
             F.lit(0),
         ),
     ).drop("_n")
+    extra = [c for c in images.columns if c not in ("split", "image_id")]
     return ranked.join(offsets, ["split", "epoch", "_b"]).select(
-        "split", "epoch", "image_id", (F.col("_off") + F.col("_r")).alias("pos")
+        "split", "epoch", "image_id", (F.col("_off") + F.col("_r")).alias("pos"), *extra
     )
 
 
@@ -78,11 +79,9 @@ def training_batches(
     Batches are cut over all listed files; files that do not decode are then
     left out, so a batch may shrink but is never refilled.
     """
-    listed = list_images(photos).where(F.col("mode") == "masks").select("split", "image_id")
-    positions = shuffled_positions(listed, epochs, seed, n_buckets)
-    batches = positions.select(
+    listed = list_images(photos, extra=("content",)).where(F.col("mode") == "masks")
+    flagged = listed.select("split", "image_id", header_columns(F.col("content")).getField("readable").alias("_ok"))
+    positions = shuffled_positions(flagged, epochs, seed, n_buckets)
+    return positions.where(F.col("_ok")).select(
         "split", F.col("epoch").cast("int"), "image_id", F.floor(F.col("pos") / batch_size).cast("int").alias("batch")
     )
-    return batches.join(readable_images(photos).select("image_id"), "image_id", "left_semi").select(
-        "split", "epoch", "image_id", "batch"
-    )

@@ -2,9 +2,9 @@
 
 Raw detections arrive as centre/size boxes in pixels, possibly with whole
 batches written twice (rows with the same ``det_id`` are equal copies). The
-first step hash-partitions by ``image_id`` and drops the copies there; every
-later per-image step (counting, numbering, suppression) then reuses that
-partitioning instead of shuffling again.
+first step gathers each image's distinct rows in one aggregation (copies are
+dropped before the shuffle); every later per-image step (counting,
+numbering, suppression) reuses its partitioning instead of shuffling again.
 """
 
 from __future__ import annotations
@@ -16,10 +16,21 @@ from tubetally.functions.boxes import centre_to_corners, confidence_passes
 
 BOX_COLUMNS = ["image_id", "det_id", "class_id", "confidence", "x1", "y1", "x2", "y2"]
 
+# Detection fields the box jobs read; the scan prunes everything else.
+DETECTION_FIELDS = ["det_id", "model", "class_id", "confidence", "cx", "cy", "w", "h"]
 
-def distinct_detections(detections: DataFrame) -> DataFrame:
-    """One row per ``det_id``, partitioned by ``image_id`` for per-image work."""
-    return detections.repartition("image_id").dropDuplicates(["image_id", "det_id"])
+
+def distinct_detections(detections: DataFrame, fields: list[str] = DETECTION_FIELDS) -> DataFrame:
+    """One row per ``det_id``, partitioned by ``image_id`` for per-image work.
+
+    Copies are equal rows, so a per-image set of rows removes them. The set is
+    built partially before the shuffle, so however many copies a batch was
+    written, each map task sends at most one per detection; the result comes
+    out hash-partitioned by ``image_id`` and bounded per image by the
+    detector's box cap.
+    """
+    sets = detections.groupBy("image_id").agg(F.collect_set(F.struct(*fields)).alias("_rows"))
+    return sets.select("image_id", F.inline("_rows"))
 
 
 def normalize_boxes(detections: DataFrame) -> DataFrame:

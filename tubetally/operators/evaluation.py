@@ -119,6 +119,22 @@ def class_folder_images(
     return listed.withColumn("_key", key).join(lookup, "_key", "inner").drop("_key")
 
 
+def with_size(df: DataFrame) -> DataFrame:
+    """Keep rows whose ``content`` is a readable BMP, replacing it by ``width, height``.
+
+    The header is parsed by JVM expressions in the same scan, so selecting
+    readable images never needs a second pass over the photos.
+    """
+    h = header_columns(F.col("content"))
+    return (
+        df.withColumn("_h", h)
+        .where(F.col("_h.readable"))
+        .withColumn("width", F.col("_h.width"))
+        .withColumn("height", F.col("_h.height"))
+        .drop("_h", "content")
+    )
+
+
 def readable_images(photos: DataFrame) -> DataFrame:
     """``image_id, width, height`` of photos whose bytes decode (header check in the JVM)."""
     return (
@@ -142,9 +158,7 @@ def compare_counts(
     """
     from tubetally.functions.boxes import confidence_passes
 
-    images = class_folder_images(photos, classes, "plan1", "exact").join(
-        readable_images(photos).select("image_id"), "image_id", "left_semi"
-    )
+    images = with_size(class_folder_images(photos, classes, "plan1", "exact", extra=("content",)))
     truth = labelled_truth(images, label_files).where(F.col("truth") > 0)
     predicted = (
         boxes.where(confidence_passes(F.col("confidence"), min_conf))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tubetally.functions.arrow import map_rows
 from tubetally.functions.prefix import running_counts
 from tubetally.operators.detections import distinct_detections
-from tubetally.operators.evaluation import label_path, readable_images
+from tubetally.operators.evaluation import label_path, with_size
 from tubetally.sources.images import SPLIT_ROOT, has_image_extension
 from tubetally.sources.labels import parse_label_lines
 
@@ -33,11 +33,12 @@ THRESHOLDS = list(range(50, 100, 5))
 def split_images(photos: DataFrame, label_files: DataFrame, split_root: str = SPLIT_ROOT) -> DataFrame:
     """Readable split-layout images that have a label file: ``image_id, width, height, label_path``."""
     pattern = "^" + re.escape(split_root.rstrip("/")) + "/[^/]+/images/[^/]+$"
-    listed = photos.where(F.col("path").rlike(pattern) & has_image_extension(F.col("path"))).select(
-        "image_id", label_path(F.col("path"), split_root).alias("label_path")
+    listed = with_size(
+        photos.where(F.col("path").rlike(pattern) & has_image_extension(F.col("path"))).select(
+            "image_id", label_path(F.col("path"), split_root).alias("label_path"), "content"
+        )
     )
-    labelled = listed.join(label_files.select(F.col("path").alias("label_path")), "label_path", "left_semi")
-    return labelled.join(readable_images(photos), "image_id")
+    return listed.join(label_files.select(F.col("path").alias("label_path")), "label_path", "left_semi")
 
 
 def label_boxes(photos: DataFrame, label_files: DataFrame) -> DataFrame:
