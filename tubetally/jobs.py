@@ -410,8 +410,7 @@ def annotate_images(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.struct("n", F.col("label_x").alias("x1"), (F.col("label_y") + 10).alias("y1"), "x2", "y2", "caption_count")
         ).alias("boxes")
     )
-    rasters = ims.decoded_rasters(photos.join(boxes.select("image_id"), "image_id", "left_semi"))
-    return ims.annotate_images(rasters.join(boxes, "image_id"), reply_codec())
+    return ims.annotate_images(photos.join(boxes, "image_id"), reply_codec=reply_codec())
 
 
 def prepare_mask_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

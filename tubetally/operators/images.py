@@ -163,29 +163,35 @@ def crop_photos(photos_with_roi: DataFrame, codec=None) -> DataFrame:
     )
 
 
-def annotate_images(rasters_with_boxes: DataFrame, codec=None, caption: str = "caption_count") -> DataFrame:
+def annotate_images(photos_with_boxes: DataFrame, codec=None, reply_codec=None, caption: str = "caption_count") -> DataFrame:
     """Draw each image's boxes as green 2-pixel rectangles and encode the result.
 
-    Input: raster fields plus ``boxes array<struct<n, x1, y1, x2, y2, caption...>>``
-    (null or empty for images without boxes). Output carries the number of boxes
-    drawn, the captions in drawing order and the encoded image.
+    Input: ``image_id, content`` plus ``boxes array<struct<n, x1, y1, x2, y2,
+    caption...>>`` (null or empty for images without boxes); decoding, drawing
+    and encoding happen in one pass. Output carries the number of boxes drawn,
+    the captions in drawing order and the encoded image.
     """
     codec = codec or default_codec()
+    reply_codec = reply_codec or default_codec()
 
-    def draw(arr, row):
-        out = arr.copy() if arr.ndim == 3 else np.repeat(arr[:, :, None], 3, axis=2)
+    def per_row(row):
+        arr = codec.decode(row["content"])
+        if arr is None:
+            return
+        out = arr.copy()
         boxes = sorted(row.get("boxes") or [], key=lambda b: b["n"])
         for b in boxes:
             px.draw_box(out, b["x1"], b["y1"], b["x2"], b["y2"], (0, 255, 0), 2)
-        return {
+        yield {
+            "image_id": row["image_id"],
             "n_boxes": len(boxes),
             "captions": [b.get(caption) for b in boxes],
-            "format": codec.name,
-            "content": codec.encode(out),
+            "format": reply_codec.name,
+            "content": reply_codec.encode(out),
         }
 
-    return _map_raster(
-        rasters_with_boxes,
-        draw,
+    return map_rows(
+        photos_with_boxes.select("image_id", "content", "boxes"),
+        per_row,
         "image_id long, n_boxes int, captions array<string>, format string, content binary",
     )

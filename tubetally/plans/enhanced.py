@@ -108,25 +108,32 @@ def enhanced_dataset(photos: DataFrame, label_files: DataFrame, codec=None) -> t
     """The enhanced copy of a split dataset: ``(images, labels, unlabelled)``.
 
     ``images``: ``split, file_name, image_id, content`` holding the encoded
-    edge map of every readable split image (lower-case image extensions).
-    ``labels``: the label files of those images, unchanged, with their split.
-    ``unlabelled``: images of the split that have no label file.
+    edge map of every readable split image (lower-case image extensions),
+    computed in one pass where the photos are read. ``labels``: the label
+    files of those images, unchanged, with their split (only paths are
+    joined). ``unlabelled``: images of the split that have no label file.
     """
-    from tubetally.operators.images import decode_images, enhance_images, encode_images
-
-    listed = list_images(photos).where(F.col("mode") == "enhance").select("image_id", "split", "path")
-    selected = list_images(photos, extra=("content",)).where(F.col("mode") == "enhance")
-    decoded = decode_images(selected)
-    rasters = decoded.where(~F.col("is_error")).select("image_id", "height", "width", "channels", "data")
-    encoded = encode_images(enhance_images(rasters), codec)
-    images = encoded.join(listed, "image_id").select(
-        "split", file_name(F.col("path")).alias("file_name"), "image_id", "content"
+    codec = codec or default_codec()
+    listed = list_images(photos, extra=("content",)).where(F.col("mode") == "enhance")
+
+    def per_row(row):
+        arr = codec.decode(row["content"])
+        if arr is None:
+            return
+        yield {"split": row["split"], "file_name": row["path"].rsplit("/", 1)[-1], "image_id": row["image_id"],
+               "content": codec.encode(px.edge_map(arr))}
+
+    images = map_rows(
+        spread(listed.select("image_id", "split", "path", "content")),
+        per_row,
+        "split string, file_name string, image_id long, content binary",
     )
-    label_paths = listed.select("split", ev.label_path(F.col("path")).alias("path"))
+    paths = list_images(photos).where(F.col("mode") == "enhance").select("image_id", "split", "path")
+    label_paths = paths.select("split", ev.label_path(F.col("path")).alias("path"))
     labels = label_files.join(label_paths, "path").select(
         "split", file_name(F.col("path")).alias("file_name"), "path", "text"
     )
-    pairs = ev.pair_labels(photos.join(listed.select("image_id"), "image_id", "left_semi"), label_files)
+    pairs = ev.pair_labels(photos.join(paths.select("image_id"), "image_id", "left_semi"), label_files)
     unlabelled = ev.unlabelled_images(pairs)
     return images, labels, unlabelled
 
