@@ -2,9 +2,10 @@
 
 Pixel work is the one place the library leaves the JVM. ``map_rows`` hands
 each Arrow batch to Python once, calls a per-row function that returns zero or
-more output rows, and sends the results back as one Arrow batch. Rows never
-travel through the driver, and the batch size
-(``spark.sql.execution.arrow.maxRecordsPerBatch``) bounds task memory.
+more output rows, and sends the results back in Arrow batches. Rows never
+travel through the driver; input batches are bounded by
+``spark.sql.execution.arrow.maxRecordsPerBatch`` and ``maxBytesPerBatch``,
+output batches by :data:`OUTPUT_BATCH_BYTES`.
 """
 
 from __future__ import annotations
@@ -38,6 +39,21 @@ def _column(values: list, field: pa.Field) -> pa.Array:
     return pa.array(values, type=field.type)
 
 
+# Output rows are sent back in batches of about this many bytes, so a task
+# holding large rasters or tensors never builds one huge Arrow batch.
+OUTPUT_BATCH_BYTES = 32 * 1024 * 1024
+
+
+def _size(value) -> int:
+    if isinstance(value, (bytes, bytearray)):
+        return len(value)
+    if isinstance(value, np.ndarray):
+        return value.nbytes
+    if isinstance(value, (list, str)):
+        return 8 * len(value)
+    return 8
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin an under-partitioned input before heavy per-row work.
 
@@ -63,17 +79,26 @@ def map_rows(
     arrow_schema = to_arrow_schema(spark_schema)
     names = [f.name for f in spark_schema.fields]
 
+    def flush(out):
+        arrays = [_column(out[f.name], f) for f in arrow_schema]
+        return pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+
     def run(batches):
+        out, held = {n: [] for n in names}, 0
         for batch in batches:
             columns = batch.to_pydict()
             keys = list(columns)
-            out = {n: [] for n in names}
             for i in range(batch.num_rows):
                 row = {k: columns[k][i] for k in keys}
                 for result in per_row(row):
                     for n in names:
-                        out[n].append(result.get(n))
-            arrays = [_column(out[f.name], f) for f in arrow_schema]
-            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+                        value = result.get(n)
+                        out[n].append(value)
+                        held += _size(value)
+                    if held >= OUTPUT_BATCH_BYTES:
+                        yield flush(out)
+                        out, held = {n: [] for n in names}, 0
+        if out[names[0]]:
+            yield flush(out)
 
     return df.mapInArrow(run, spark_schema)
