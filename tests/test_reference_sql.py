@@ -67,6 +67,7 @@ CASES = {
     "parse_requests": (jobs.parse_requests, requests_sql.PARSE_REQUESTS_SQL),
     "reject_requests": (jobs.reject_requests, requests_sql.REJECT_REQUESTS_SQL),
     "decode_payloads": (jobs.decode_payloads, requests_sql.DECODE_PAYLOADS_SQL),
+    "decode_request_images": (jobs.decode_request_images, requests_sql.DECODE_REQUEST_IMAGES_SQL),
     "label_boxes": (jobs.label_boxes, metrics_sql.LABEL_BOXES_SQL),
     "reject_label_lines": (jobs.reject_label_lines, reports_sql.REJECT_LABEL_LINES_SQL),
     "rejected_annotations": (jobs.rejected_annotations, reports_sql.REJECTED_ANNOTATIONS_SQL),

@@ -5,7 +5,7 @@ bottom-up image is stored at ``offset + (H - 1 - r) * stride``.
 """
 
 from tubetally.operators.masks_sql import MASK_ROI_SQL
-from tubetally.sql_fragments import PHOTO_HEADERS, i32, image_ext, u32
+from tubetally.sql_fragments import PHOTO_HEADERS, decoded_pixels, i32, image_ext, u32
 
 _ROWS = f"""
 SELECT image_id, path, readable, W, H, off, hgt, hx, (W * 3 + 3) // 4 * 4 AS stride
@@ -25,10 +25,7 @@ def _row_hex(row: str, x0: str = "0", width: str = "W") -> str:
 
 DECODE_IMAGES_SQL = f"""
 WITH d AS ({_ROWS}),
-px AS (
-  SELECT image_id, unhex(string_agg({_row_hex('r')}, '' ORDER BY r)) AS data
-  FROM (SELECT *, unnest(range(H)) AS r FROM d WHERE readable) GROUP BY image_id
-)
+px AS ({decoded_pixels("SELECT * FROM d", "image_id")})
 SELECT d.image_id, d.path,
        CASE WHEN d.readable THEN d.H END AS height, CASE WHEN d.readable THEN d.W END AS width,
        CASE WHEN d.readable THEN 3 END AS channels, px.data, NOT d.readable AS is_error

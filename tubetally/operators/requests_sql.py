@@ -4,6 +4,8 @@ DuckDB's JSON reader is strict (double quotes only, nothing after the value),
 which makes it an independent statement of the acceptance rule.
 """
 
+from tubetally.sql_fragments import bmp_rows, decoded_pixels
+
 _MESSAGES = r"""
 SELECT kafka_partition, kafka_offset, msg_key, msg_time, msg_value,
        trim(txt, ' ' || chr(9) || chr(10) || chr(13)) AS t
@@ -49,3 +51,20 @@ FROM (
   FROM ({_CLEAN})
 )
 """
+
+_PAYLOAD_ROWS = bmp_rows(
+    f"SELECT kafka_partition, kafka_offset, payload FROM ({DECODE_PAYLOADS_SQL}) WHERE NOT is_error",
+    "kafka_partition, kafka_offset",
+    "payload",
+)
+
+DECODE_REQUEST_IMAGES_SQL = f"""
+WITH p AS ({DECODE_PAYLOADS_SQL}),
+d AS ({_PAYLOAD_ROWS}),
+px AS ({decoded_pixels("SELECT * FROM d", "kafka_partition, kafka_offset")})
+SELECT p.kafka_partition, p.kafka_offset,
+       CASE WHEN d.readable THEN d.H END AS height, CASE WHEN d.readable THEN d.W END AS width,
+       CASE WHEN d.readable THEN 3 END AS channels, px.data,
+       NOT coalesce(d.readable, false) AS is_error
+FROM p LEFT JOIN d USING (kafka_partition, kafka_offset) LEFT JOIN px USING (kafka_partition, kafka_offset)
+"""

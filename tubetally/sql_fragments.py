@@ -32,24 +32,45 @@ def i32(offset: int) -> str:
     return f"(CASE WHEN {v} >= 2147483648 THEN {v} - 4294967296 ELSE {v} END)"
 
 
-# Photos with their BMP header facts: image_id, path, width, height, readable.
-PHOTO_HEADERS = f"""
-SELECT image_id, path,
-       CASE WHEN readable THEN w END::INT AS width,
-       CASE WHEN readable THEN abs(hgt) END::INT AS height,
+def bmp_rows(source: str, keys: str, blob: str) -> str:
+    """Rows of ``source`` with BMP header facts of ``blob``: the ``keys`` columns,
+    ``hx`` (hex text), ``off``, ``hgt`` (signed height), ``W``, ``H`` and ``readable``."""
+    return f"""
+SELECT {keys}, hx, off, hgt,
+       CASE WHEN readable THEN w END::INT AS W,
+       CASE WHEN readable THEN abs(hgt) END::INT AS H,
        readable
 FROM (
-  SELECT image_id, path, w, hgt,
+  SELECT {keys}, hx, off, w, hgt,
          coalesce(n >= 54 AND substr(hx, 1, 4) = '424D' AND bpp = 24 AND comp = 0
                   AND w > 0 AND hgt <> 0 AND n >= off + ((w * 3 + 3) // 4) * 4 * abs(hgt), false) AS readable
   FROM (
-    SELECT image_id, path, octet_length(content) AS n, hx,
+    SELECT {keys}, octet_length({blob}) AS n, hx,
            {u16(28)} AS bpp, {u32(30)} AS comp, {i32(18)} AS w, {i32(22)} AS hgt, {u32(10)} AS off
-    FROM (SELECT image_id, path, content, hex(content) AS hx FROM photos)
+    FROM (SELECT *, hex({blob}) AS hx FROM ({source}))
   )
 )
 """
 
+
+# Photos with their BMP header facts: image_id, path, width, height, readable.
+PHOTO_HEADERS = f"""
+SELECT image_id, path, W AS width, H AS height, readable
+FROM ({bmp_rows("SELECT image_id, path, content FROM photos", "image_id, path", "content")})
+"""
+
+
+def decoded_pixels(rows_sql: str, keys: str) -> str:
+    """Top-down BGR pixel bytes of readable rows produced by :func:`bmp_rows`."""
+    stride = "((W * 3 + 3) // 4 * 4)"
+    start = f"(off + (CASE WHEN hgt > 0 THEN H - 1 - r ELSE r END) * {stride}) * 2 + 1"
+    return f"""
+SELECT {keys}, unhex(string_agg(substr(hx, {start}, W * 6), '' ORDER BY r)) AS data
+FROM (SELECT *, unnest(range(H)) AS r FROM ({rows_sql}) WHERE readable)
+GROUP BY {keys}
+"""
+
+
 # Distinct detections as integer corner boxes.
 BOXES = """
 SELECT DISTINCT image_id, det_id, model, class_id, confidence,
