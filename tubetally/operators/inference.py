@@ -162,8 +162,11 @@ def as_detections(boxes: DataFrame, model_name: str) -> DataFrame:
     )
 
 
-def segment_images(rasters: DataFrame, segmenter=None, channel: int = 0) -> DataFrame:
-    """The segmenter's probability map (one channel) per image, at its input size."""
+def segment_images(rasters: DataFrame, segmenter=None, channel: int = 0, invert: bool = False) -> DataFrame:
+    """The segmenter's probability map (one channel) per image, at its input size.
+
+    ``invert`` returns ``1 - p``, for networks whose channel is the background.
+    """
     segmenter = segmenter or default_segmenter()
     size = getattr(segmenter, "size", 256)
     order = getattr(segmenter, "order", "bgr")
@@ -173,6 +176,8 @@ def segment_images(rasters: DataFrame, segmenter=None, channel: int = 0) -> Data
         if arr is None:
             return
         prob = segmenter.segment([tensor_of(arr, size, order)])[0][..., channel]
+        if invert:
+            prob = 1.0 - prob
         yield {"image_id": row["image_id"], "height": int(prob.shape[0]), "width": int(prob.shape[1]),
                "prob": prob.astype(np.float32).ravel()}
 

@@ -135,3 +135,12 @@ def scan_images(
         "length",
         "content",
     )
+
+
+def union_splits(frames: dict[str, DataFrame]) -> DataFrame:
+    """Treat per-split tables (``{"train": df, "valid": df, ...}``) as one dataset with a ``split`` column."""
+    tagged = [df.withColumn("split", F.lit(name)) for name, df in frames.items()]
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
