@@ -22,7 +22,12 @@ COCO_SCHEMA = (
 
 
 def read_coco(spark: SparkSession, path: str) -> DataFrame:
-    """Read COCO JSON files (one document per file) into the ``coco_docs`` shape."""
+    """Read COCO JSON files (one document per file) into the ``coco_docs`` shape.
+
+    Spark's file sources skip files whose names start with ``_`` or ``.``
+    (even when named explicitly), so exports called ``_annotations.coco.json``
+    must be stored under another name, e.g. ``annotations.coco.json``.
+    """
     raw = spark.read.schema(COCO_SCHEMA).option("multiLine", True).json(path)
     return raw.select(
         F.xxhash64(F.input_file_name()).alias("doc_id"),

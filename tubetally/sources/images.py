@@ -17,6 +17,7 @@ The workflows differ in which files they pick up:
 
 from __future__ import annotations
 
+import os
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -126,17 +127,28 @@ def scan_images(
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     raw = reader.load(root)
-    prefix = root.rstrip("/") + "/"
-    rel = F.regexp_replace(F.url_decode(F.col("path")), r"^(file:)?/*" + re.escape(prefix.lstrip("/")), "")
+    rel = relative_path(F.col("path"), root)
     return raw.select(
         F.xxhash64(rel).alias("image_id"),
         rel.alias("path"),
-        "modification_time",
+        F.col("modificationTime").alias("modification_time"),
         "length",
         "content",
     )
 
 
+def relative_path(path: Column, root: str) -> Column:
+    """A file-source path (``file:/...`` or ``scheme://...``) relative to ``root``.
+
+    The binary-file reader reports paths as stored, without URL encoding.
+    """
+    if "://" in root:
+        prefix = "^" + re.escape(root.rstrip("/") + "/")
+    else:
+        prefix = "^(file:)?" + re.escape(os.path.abspath(root).rstrip("/") + "/")
+    return F.regexp_replace(path, prefix, "")
+
+
 def union_splits(frames: dict[str, DataFrame]) -> DataFrame:
     """Treat per-split tables (``{"train": df, "valid": df, ...}``) as one dataset with a ``split`` column."""
     tagged = [df.withColumn("split", F.lit(name)) for name, df in frames.items()]

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tubetally.sources.images import relative_path
+
 _INTEGER = r"^[+-]?[0-9]+$"
 
 
@@ -77,8 +79,9 @@ def read_label_files(spark: SparkSession, root: str) -> DataFrame:
         .option("recursiveFileLookup", "true")
         .load(root)
     )
-    prefix = root.rstrip("/").lstrip("/") + "/"
-    rel = F.regexp_replace(F.url_decode(F.col("path")), r"^(file:)?/*" + prefix.replace(".", r"\."), "")
     return raw.select(
-        rel.alias("path"), "modification_time", "length", F.col("content").cast("string").alias("text")
+        relative_path(F.col("path"), root).alias("path"),
+        F.col("modificationTime").alias("modification_time"),
+        "length",
+        F.col("content").cast("string").alias("text"),
     )
