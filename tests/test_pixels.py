@@ -118,3 +118,24 @@ def test_bilinear_resize_within_one_grey_level_of_exact():
             fy, fx = sy - y0, sx - x0
             exact = (img[y0, x0] * (1 - fx) + img[y0, x1] * fx) * (1 - fy) + (img[y1, x0] * (1 - fx) + img[y1, x1] * fx) * fy
             assert np.allclose(out[v, u], exact, atol=1e-9)
+
+
+def test_roi_stays_inside_the_image(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=10, deadline=None)
+    @given(st.integers(1, 40), st.integers(1, 40), st.integers(0, 2**31 - 1), st.integers(0, 12))
+    def check(w, h, seed, margin):
+        mask = np.random.default_rng(seed).random((h, w)) > 0.8
+        ys, x0, x1 = components.mask_runs(mask)
+        row = (1, w, h, ys.tolist(), x0.tolist(), x1.tolist(), 0)
+        got = masks.mask_roi(spark.createDataFrame([row], masks.MASK_SCHEMA), margin).collect()[0]
+        if not mask.any():
+            assert got.x1 is None
+            return
+        assert 0 <= got.x1 <= got.x2 <= w - 1 and 0 <= got.y1 <= got.y2 <= h - 1
+        roi = components.roi_from_runs(ys, x0, x1, w, h, margin)
+        assert roi == (got.x1, got.y1, got.x2, got.y2)
+
+    check()

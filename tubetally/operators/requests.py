@@ -61,12 +61,17 @@ def classify(requests: DataFrame) -> DataFrame:
     return staged.withColumn("reason", reason)
 
 
-def parse_requests(requests: DataFrame) -> DataFrame:
-    """Accepted messages with their image field (null unless it is a JSON string)."""
+def parse_requests(requests: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Accepted messages with their image field (null unless it is a JSON string).
+
+    ``dedupe`` drops landed copies of a (partition, offset); a source that never
+    repeats an offset (a Kafka subscription) can skip it.
+    """
     field = F.variant_get(F.col("_doc"), "$.image", "variant")
     image = F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(F.col("_doc"), "$.image", "string"))
+    source = distinct_messages(requests) if dedupe else requests
     return (
-        classify(distinct_messages(requests))
+        classify(source)
         .where(F.col("reason").isNull())
         .select(
             "kafka_partition",

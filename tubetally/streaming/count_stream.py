@@ -56,10 +56,15 @@ def read_requests_files(spark: SparkSession, folder: str, glob: str = "*.parquet
     )
 
 
-def count_stream(requests: DataFrame, detector=None, codec=None, reply_codec=None) -> DataFrame:
-    """Streaming replies with processed time, the re-encoded image and the JSON value."""
+def count_stream(requests: DataFrame, detector=None, codec=None, reply_codec=None, dedupe: bool = True) -> DataFrame:
+    """Streaming replies with processed time, the re-encoded image and the JSON value.
+
+    With ``dedupe`` (the default) landed copies of a message are answered once;
+    the state holds one small key per message. A Kafka subscription never
+    delivers an offset twice, so ``dedupe=False`` keeps that query stateless.
+    """
     replies = count_replies(
-        accepted_payloads(parse_requests(requests)), detector, codec, reply_codec or default_reply_codec()
+        accepted_payloads(parse_requests(requests, dedupe)), detector, codec, reply_codec or default_reply_codec()
     )
     processed = F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss")
     out = replies.withColumn("processed_time", processed)
