@@ -74,10 +74,11 @@ def running_counts(
     ``hits`` (running count of rows with ``flag`` true, this row included)."""
     spark = df.sparkSession
     ship_package(spark)
-    n = n_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *[F.col(k) for k in keys], *order).sortWithinPartitions(
-        *[F.col(k) for k in keys], *order
-    )
+    range_cols = [*[F.col(k) for k in keys], *order]
+    # Without a fixed count, adaptive execution sizes the range partitions;
+    # merged partitions are still contiguous ranges, so offsets stay valid.
+    ranged = df.repartitionByRange(n_partitions, *range_cols) if n_partitions else df.repartitionByRange(*range_cols)
+    ordered = ranged.sortWithinPartitions(*range_cols)
     in_fields = ordered.schema.fields
     out_schema = StructType(
         in_fields

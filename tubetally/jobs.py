@@ -356,9 +356,15 @@ def count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = scratch_path(spark, "count-stream")
     stream = cs.read_requests_files(spark, tables_dir, glob="pipe_requests.parquet")
     replies = cs.count_stream(stream, inf.default_detector())
-    query = cs.start_reply_sink(
-        replies.drop("value"), checkpoint=f"{base}/checkpoint", path=f"{base}/replies", available_now=True
-    )
+    # A new streaming query fixes its state partitioning at start; size it to the cluster.
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+    try:
+        query = cs.start_reply_sink(
+            replies.drop("value"), checkpoint=f"{base}/checkpoint", path=f"{base}/replies", available_now=True
+        )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     return spark.read.parquet(f"{base}/replies").select(
         "kafka_partition", "kafka_offset", "msg_key", "status", "total_pipe", "error_message", "processed_time", "out_image"
