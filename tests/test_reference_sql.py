@@ -56,6 +56,7 @@ CASES = {
     "threshold_masks": (jobs.threshold_masks, masks_sql.THRESHOLD_MASKS_SQL),
     "mask_roi": (jobs.mask_roi, masks_sql.MASK_ROI_SQL),
     "count_blobs": (jobs.count_blobs, masks_sql.COUNT_BLOBS_SQL),
+    "rasterize_masks": (jobs.rasterize_masks, masks_sql.RASTERIZE_MASKS_SQL),
     "decode_images": (jobs.decode_images, images_sql.DECODE_IMAGES_SQL),
     "crop_to_roi": (jobs.crop_to_roi, images_sql.CROP_TO_ROI_SQL),
     "cascade_counts": (jobs.cascade_counts, cascade_sql.CASCADE_COUNTS_SQL),

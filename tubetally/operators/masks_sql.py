@@ -5,7 +5,8 @@ of the map, foreground pixels form runs by gaps-and-islands, and blobs are
 the transitive closure of touching runs in adjacent rows.
 """
 
-from tubetally.sql_fragments import PHOTO_HEADERS
+from tubetally.sources.coco_sql import ANNOTATIONS_BY_FILE_SQL
+from tubetally.sql_fragments import PHOTO_HEADERS, SPLIT_RE
 
 MAPS = """
 SELECT image_id, height AS mh, width AS mw, prob
@@ -71,3 +72,38 @@ GROUP BY i.image_id
 """
 
 COUNT_BLOBS_SQL = BLOBS
+
+
+def _rasterize_sql() -> str:
+    return f"""
+WITH imgs AS (
+  SELECT image_id, width AS W, height AS H,
+         regexp_extract(path, '^(.*)/images/[^/]+$', 1) AS folder, regexp_extract(path, '([^/]*)$', 1) AS fname
+  FROM ({PHOTO_HEADERS})
+  WHERE readable AND regexp_matches(path, '{SPLIT_RE}') AND regexp_matches(lower(path), '\\.(jpg|jpeg|png)$')
+),
+docs AS (SELECT doc_id, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder FROM coco_docs),
+a AS (
+  SELECT i.image_id, an.doc_id, an.seq, an.category_id + 1 AS val,
+         least(greatest(an.x1, 0), i.W) AS x1, least(greatest(an.x2, 0), i.W) AS x2,
+         least(greatest(an.y1, 0), i.H) AS y1, least(greatest(an.y2, 0), i.H) AS y2
+  FROM imgs i JOIN ({ANNOTATIONS_BY_FILE_SQL}) an ON an.file_name = i.fname
+  JOIN docs d ON d.doc_id = an.doc_id AND d.folder = i.folder
+),
+cells AS (
+  SELECT i.image_id, t1.v, t2.u, (t1.v * i.H) // 256 AS sy, (t2.u * i.W) // 256 AS sx
+  FROM imgs i, range(256) t1(v), range(256) t2(u)
+  WHERE i.image_id IN (SELECT image_id FROM a)
+),
+val AS (
+  SELECT c.image_id, c.v, c.u, arg_max(a.val, {{'d': a.doc_id, 's': a.seq}}) AS value
+  FROM cells c JOIN a ON a.image_id = c.image_id AND c.sy >= a.y1 AND c.sy < a.y2 AND c.sx >= a.x1 AND c.sx < a.x2
+  GROUP BY 1, 2, 3
+),
+g AS (SELECT *, u - row_number() OVER (PARTITION BY image_id, v, value ORDER BY u) AS grp FROM val)
+SELECT image_id, v::INT AS v, min(u)::INT AS x_start, (max(u) + 1)::INT AS x_end, value::INT AS value
+FROM g GROUP BY image_id, v, value, grp
+"""
+
+
+RASTERIZE_MASKS_SQL = _rasterize_sql()
