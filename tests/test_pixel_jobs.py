@@ -115,3 +115,16 @@ def test_stream_writes_nothing_for_batches_without_replies(spark):
     assert sum(p["numInputRows"] for p in q.recentProgress) == 3
     written = glob.glob(os.path.join(work, "out", "part-*"))
     assert sum(pq.read_table(f).num_rows for f in written) == 0
+
+
+def test_masks_from_stored_sizes_equal_masks_from_headers(spark):
+    from tubetally.operators import masks
+
+    tables = data_dir("sf0.01")
+    photos = spark.read.parquet(os.path.join(tables, "photos.parquet"))
+    seg = spark.read.parquet(os.path.join(tables, "seg_maps.parquet"))
+    path = os.path.join(tempfile.mkdtemp(prefix="sizes-"), "sizes")
+    masks.write_image_sizes(photos, path)
+    a = masks.image_masks(photos, seg).collect()
+    b = masks.image_masks(photos, seg, sizes=spark.read.parquet(path)).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
