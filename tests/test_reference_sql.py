@@ -70,6 +70,8 @@ CASES = {
     "decode_payloads": (jobs.decode_payloads, requests_sql.DECODE_PAYLOADS_SQL),
     "decode_request_images": (jobs.decode_request_images, requests_sql.DECODE_REQUEST_IMAGES_SQL),
     "label_boxes": (jobs.label_boxes, metrics_sql.LABEL_BOXES_SQL),
+    "image_sizes": (jobs.image_sizes, reports_sql.IMAGE_SIZES_SQL),
+    "cascade_disagreements": (jobs.cascade_disagreements, cascade_sql.CASCADE_DISAGREEMENTS_SQL),
     "detection_metrics": (jobs.detection_metrics, metrics_sql.DETECTION_METRICS_SQL),
     "reject_label_lines": (jobs.reject_label_lines, reports_sql.REJECT_LABEL_LINES_SQL),
     "rejected_annotations": (jobs.rejected_annotations, reports_sql.REJECTED_ANNOTATIONS_SQL),

@@ -467,3 +467,13 @@ def unlabelled_images(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decode_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Image files whose bytes do not decode."""
     return ims.decode_errors(ims.decode_images(_t(spark, tables_dir, "photos")))
+
+
+def image_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Width and height of every readable photo, the table mask jobs can use instead of photo bytes."""
+    return mk.readable_images(_t(spark, tables_dir, "photos"))
+
+
+def cascade_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Images whose detector and blob counts differ by more than 2 inside a region."""
+    return cas.cascade_disagreements(cascade_counts(spark, tables_dir), 2)

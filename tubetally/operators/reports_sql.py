@@ -25,3 +25,5 @@ UNMATCHED_FOLDERS_SQL = f"SELECT folder, n_files FROM ({RESOLVE_CLASSES_SQL}) WH
 UNLABELLED_IMAGES_SQL = f"SELECT image_id, path, label_path FROM ({PAIR_LABELS_SQL}) WHERE NOT has_label"
 
 DECODE_ERRORS_SQL = f"SELECT image_id, path FROM ({PHOTO_HEADERS}) WHERE NOT readable AND {image_ext()}"
+
+IMAGE_SIZES_SQL = f"SELECT image_id, width, height FROM ({PHOTO_HEADERS}) WHERE readable"

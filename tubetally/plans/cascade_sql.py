@@ -59,3 +59,8 @@ SELECT b.* FROM ({CONFIDENT}) b JOIN ({_PLAN2_IMAGES}) i ON i.image_id = b.image
 EVALUATE_CASCADE_CLASS_FILTERED_SQL = _evaluation(
     _fused(f"SELECT image_id, count(*) AS kept FROM ({greedy_nms_sql(_CLASS_CONFIDENT, 0.3, by_class=False)}) GROUP BY 1")
 )
+
+CASCADE_DISAGREEMENTS_SQL = f"""
+SELECT image_id, yolo_count, unet_count, abs(yolo_count - unet_count) AS gap
+FROM ({CASCADE_COUNTS_SQL}) WHERE roi IS NOT NULL AND abs(yolo_count - unet_count) > 2
+"""
