@@ -35,3 +35,46 @@ def test_fused_pipelines_cross_into_python_once(spark):
 def test_suppression_adds_no_shuffle_after_dedupe(spark):
     plan = plan_of(jobs.nms(spark, data_dir("sf0.001")))
     assert plan.count("Exchange") == 1
+
+
+# Jobs that write an intermediate table while their plan is built.
+MATERIALIZING = {"count_stream", "enhance_dataset", "detection_metrics"}
+
+
+def _job_names():
+    import inspect
+
+    return [
+        name
+        for name, fn in inspect.getmembers(jobs, inspect.isfunction)
+        if not name.startswith("_") and fn.__module__ == jobs.__name__ and name not in MATERIALIZING
+    ]
+
+
+def _unpartitioned_windows(df) -> int:
+    """Count window operators without a partition key in the physical plan."""
+    root = df._jdf.queryExecution().executedPlan()
+    if root.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+        root = root.inputPlan()
+    found, stack = 0, [root]
+    while stack:
+        node = stack.pop()
+        if node.getClass().getSimpleName() == "WindowExec" and node.partitionSpec().isEmpty():
+            found += 1
+        children = node.children()
+        stack.extend(children.apply(i) for i in range(children.size()))
+    return found
+
+
+def test_window_check_detects_an_unpartitioned_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    whole = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    keyed = spark.range(10).withColumn("r", F.row_number().over(Window.partitionBy(F.col("id") % 2).orderBy("id")))
+    assert _unpartitioned_windows(whole) == 1 and _unpartitioned_windows(keyed) == 0
+
+
+@pytest.mark.parametrize("name", _job_names())
+def test_every_window_is_partitioned(spark, name):
+    assert _unpartitioned_windows(getattr(jobs, name)(spark, data_dir("sf0.001"))) == 0, name
