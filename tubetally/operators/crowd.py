@@ -110,11 +110,12 @@ def merge_crowded(boxes: DataFrame, crowded_threshold: int = 50, eps: float = 20
 def crowd_adjusted_counts(kept: DataFrame, crowded_threshold: int = 50, eps: float = 20.0) -> DataFrame:
     """Per image with kept boxes: how many were kept, whether it is crowded, and
     the count after crowd merging (equal to the kept count when not crowded)."""
-    per_image = kept.groupBy("image_id").agg(F.count(F.lit(1)).alias("n_kept"))
-    merged = merge_crowded(kept, crowded_threshold, eps).groupBy("image_id").agg(
-        F.count(F.lit(1)).alias("final_count")
+    # Every kept box lands in exactly one output row, so the kept count is the
+    # sum of the members and one pass over the merge output gives both counts.
+    per_image = merge_crowded(kept, crowded_threshold, eps).groupBy("image_id").agg(
+        F.sum("n_members").alias("n_kept"), F.count(F.lit(1)).alias("final_count")
     )
-    return per_image.join(merged, "image_id").select(
+    return per_image.select(
         "image_id",
         F.col("n_kept").cast("long"),
         (F.col("n_kept") > crowded_threshold).alias("crowded"),
