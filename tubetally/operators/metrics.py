@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tubetally.functions.arrow import map_rows
 from tubetally.functions.prefix import running_counts
+from tubetally.session import scratch_path
 from tubetally.operators.detections import distinct_detections
 from tubetally.operators.evaluation import label_path, with_size
 from tubetally.sources.images import SPLIT_ROOT, has_image_extension
@@ -30,20 +31,30 @@ from tubetally.sources.labels import parse_label_lines
 THRESHOLDS = list(range(50, 100, 5))
 
 
-def split_images(photos: DataFrame, label_files: DataFrame, split_root: str = SPLIT_ROOT) -> DataFrame:
-    """Readable split-layout images that have a label file: ``image_id, width, height, label_path``."""
+def split_images(
+    photos: DataFrame, label_files: DataFrame, split_root: str = SPLIT_ROOT, sizes: DataFrame | None = None
+) -> DataFrame:
+    """Readable split-layout images that have a label file: ``image_id, width, height, label_path``.
+
+    Sizes come from ``sizes`` (``image_id, width, height``) when given, else
+    from the BMP headers in the same scan.
+    """
     pattern = "^" + re.escape(split_root.rstrip("/")) + "/[^/]+/images/[^/]+$"
-    listed = with_size(
-        photos.where(F.col("path").rlike(pattern) & has_image_extension(F.col("path"))).select(
-            "image_id", label_path(F.col("path"), split_root).alias("label_path"), "content"
-        )
-    )
+    selected = photos.where(F.col("path").rlike(pattern) & has_image_extension(F.col("path")))
+    lp = label_path(F.col("path"), split_root).alias("label_path")
+    if sizes is None:
+        listed = with_size(selected.select("image_id", lp, "content"))
+    else:
+        listed = selected.select("image_id", lp).join(sizes.select("image_id", "width", "height"), "image_id")
     return listed.join(label_files.select(F.col("path").alias("label_path")), "label_path", "left_semi")
 
 
-def label_boxes(photos: DataFrame, label_files: DataFrame) -> DataFrame:
-    """Labelled objects of split-layout images as pixel corner boxes (double, unclamped)."""
-    images = split_images(photos, label_files)
+def label_boxes(photos: DataFrame, label_files: DataFrame, images: DataFrame | None = None) -> DataFrame:
+    """Labelled objects of split-layout images as pixel corner boxes (double, unclamped).
+
+    ``images`` may carry a precomputed :func:`split_images` result.
+    """
+    images = images if images is not None else split_images(photos, label_files)
     lines = parse_label_lines(label_files).where(
         F.col("cx").isNotNull() & F.col("class_id").between(0, 6)
     ).withColumnRenamed("path", "label_path")
@@ -120,10 +131,21 @@ def matched_detections(groups: DataFrame) -> DataFrame:
     )
 
 
-def detection_metrics(photos: DataFrame, label_files: DataFrame, detections: DataFrame) -> DataFrame:
-    """Per model and pipe class with truth: counts, precision/recall at 0.5, AP50 and AP50-95."""
-    images = split_images(photos, label_files).select("image_id")
-    truth = label_boxes(photos, label_files)
+def detection_metrics(
+    photos: DataFrame, label_files: DataFrame, detections: DataFrame, sizes: DataFrame | None = None
+) -> DataFrame:
+    """Per model and pipe class with truth: counts, precision/recall at 0.5, AP50 and AP50-95.
+
+    The labelled images (small rows) are written once to the checkpoint
+    folder, so the photos are scanned a single time however often the plan
+    uses them.
+    """
+    spark = photos.sparkSession
+    images_path = scratch_path(spark, "metric-images")
+    split_images(photos, label_files, sizes=sizes).write.mode("overwrite").parquet(images_path)
+    labelled = spark.read.parquet(images_path)
+    images = labelled.select("image_id")
+    truth = label_boxes(photos, label_files, images=labelled)
     preds = distinct_detections(detections).join(images, "image_id", "left_semi").select(
         "model",
         "image_id",
