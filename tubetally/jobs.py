@@ -264,9 +264,7 @@ def count_blobs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def crop_to_roi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each photo cut to its region of interest, half-open."""
-    photos = _t(spark, tables_dir, "photos")
-    rois = mk.mask_roi(_masks(spark, tables_dir), 5).where("x1 IS NOT NULL").select("image_id", "x1", "y1", "x2", "y2")
-    return ims.crop_photos(photos.join(rois, "image_id"))
+    return mk.crop_to_roi(_t(spark, tables_dir, "photos"), _t(spark, tables_dir, "seg_maps"), 0.4, 5)
 
 
 def cascade_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

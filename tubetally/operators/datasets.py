@@ -72,15 +72,23 @@ def shuffled_positions(images: DataFrame, epochs: int, seed: int, n_buckets: int
 
 
 def training_batches(
-    photos: DataFrame, batch_size: int = 4, epochs: int = 1, seed: int = 0, n_buckets: int = 1024
+    photos: DataFrame,
+    batch_size: int = 4,
+    epochs: int = 1,
+    seed: int = 0,
+    n_buckets: int = 1024,
+    readable_only: bool = True,
 ) -> DataFrame:
     """Per split and epoch, shuffled batches of the ``masks`` listing.
 
     Batches are cut over all listed files; files that do not decode are then
-    left out, so a batch may shrink but is never refilled.
+    left out, so a batch may shrink but is never refilled. A caller that
+    decodes the images itself (and drops unreadable ones there) can pass
+    ``readable_only=False`` to avoid reading the bytes twice.
     """
-    listed = list_images(photos, extra=("content",)).where(F.col("mode") == "masks")
-    flagged = listed.select("split", "image_id", header_columns(F.col("content")).getField("readable").alias("_ok"))
+    listed = list_images(photos, extra=("content",) if readable_only else ()).where(F.col("mode") == "masks")
+    ok = header_columns(F.col("content")).getField("readable") if readable_only else F.lit(True)
+    flagged = listed.select("split", "image_id", ok.alias("_ok"))
     positions = shuffled_positions(flagged, epochs, seed, n_buckets)
     return positions.where(F.col("_ok")).select(
         "split", F.col("epoch").cast("int"), "image_id", F.floor(F.col("pos") / batch_size).cast("int").alias("batch")

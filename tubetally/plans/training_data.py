@@ -31,7 +31,7 @@ def prepare_mask_batches(
 ) -> DataFrame:
     """Rows ``split, epoch, batch, image_id, tensor, mask`` (both flattened ``size x size``)."""
     codec = codec or default_codec()
-    batches = training_batches(photos, batch_size, epochs, seed)
+    batches = training_batches(photos, batch_size, epochs, seed, readable_only=False)
     per_image = batches.groupBy("image_id").agg(
         F.first("split").alias("split"), F.collect_list(F.struct("epoch", "batch")).alias("slots")
     )
