@@ -78,3 +78,11 @@ def test_window_check_detects_an_unpartitioned_window(spark):
 @pytest.mark.parametrize("name", _job_names())
 def test_every_window_is_partitioned(spark, name):
     assert _unpartitioned_windows(getattr(jobs, name)(spark, data_dir("sf0.001"))) == 0, name
+
+
+@pytest.mark.parametrize("name", _job_names())
+def test_photo_bytes_are_read_at_most_once(spark, name):
+    import re
+
+    plan = plan_of(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*content#", plan)) <= 1, name
