@@ -27,7 +27,20 @@ def test_box_jobs_never_read_image_bytes(spark):
 
 
 def test_fused_pipelines_cross_into_python_once(spark):
-    for name in ("count_cascade", "count_enhanced", "count_requests_batch"):
+    for name in (
+        "count_cascade",
+        "count_enhanced",
+        "count_requests_batch",
+        "crop_to_roi",
+        "enhance_images",
+        "overlay_edges",
+        "balance_brightness",
+        "prepare_tensors",
+        "detect_objects",
+        "segment_images",
+        "encode_images",
+        "annotate_images",
+    ):
         plan = plan_of(getattr(jobs, name)(spark, data_dir("sf0.001")))
         assert plan.count("MapInArrow") == 1, name
 

@@ -220,27 +220,27 @@ def decode_images(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded rasters encoded back to image bytes (reply codec)."""
-    return ims.encode_images(ims.decoded_rasters(_t(spark, tables_dir, "photos")), reply_codec())
+    return ims.encode_images(ims.image_files(_t(spark, tables_dir, "photos")), reply_codec())
 
 
 def enhance_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grey edge map of every readable image."""
-    return ims.enhance_images(ims.decoded_rasters(_t(spark, tables_dir, "photos")))
+    return ims.enhance_images(ims.image_files(_t(spark, tables_dir, "photos")))
 
 
 def overlay_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strong edges painted black onto every readable image."""
-    return ims.overlay_edges(ims.decoded_rasters(_t(spark, tables_dir, "photos")), 120, 100)
+    return ims.overlay_edges(ims.image_files(_t(spark, tables_dir, "photos")), 120, 100)
 
 
 def balance_brightness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lightness-equalised copy of every readable image."""
-    return ims.balance_brightness(ims.decoded_rasters(_t(spark, tables_dir, "photos")))
+    return ims.balance_brightness(ims.image_files(_t(spark, tables_dir, "photos")))
 
 
 def prepare_tensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """256 x 256 BGR tensors in [0, 1] of every readable image."""
-    return ims.prepare_tensors(ims.decoded_rasters(_t(spark, tables_dir, "photos")), 256, "bgr")
+    return ims.prepare_tensors(ims.image_files(_t(spark, tables_dir, "photos")), 256, "bgr")
 
 
 def _masks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,12 +303,12 @@ def rasterize_masks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detect_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boxes of the model-free contrast detector on every readable image."""
-    return inf.detect_objects(ims.decoded_rasters(_t(spark, tables_dir, "photos")), inf.default_detector())
+    return inf.detect_objects(ims.image_files(_t(spark, tables_dir, "photos")), inf.default_detector())
 
 
 def segment_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Foreground maps of the model-free contrast segmenter on every readable image."""
-    return inf.segment_images(ims.decoded_rasters(_t(spark, tables_dir, "photos")), inf.default_segmenter(), 0)
+    return inf.segment_images(ims.image_files(_t(spark, tables_dir, "photos")), inf.default_segmenter(), 0)
 
 
 def count_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,8 +25,15 @@ DECODED_SCHEMA = (
 RASTER_SCHEMA = "image_id long, height int, width int, channels int, data binary"
 
 
-def to_array(row: dict) -> np.ndarray | None:
-    """The raster of a row as an ``H x W x C`` (or ``H x W``) uint8 array."""
+def to_array(row: dict, codec=None) -> np.ndarray | None:
+    """The image of a row as an ``H x W x C`` (or ``H x W``) uint8 array.
+
+    Raster rows (``height, width, channels, data``) are reshaped; photo rows
+    (``content``) are decoded with ``codec`` in the same pass, so an image job
+    run directly on photos crosses into Python once.
+    """
+    if "data" not in row and "content" in row:
+        return (codec or default_codec()).decode(row["content"])
     if row.get("data") is None or row.get("height") is None:
         return None
     h, w, c = row["height"], row["width"], row.get("channels") or 3
@@ -67,6 +74,12 @@ def decode_errors(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("is_error")).select("image_id", "path")
 
 
+def image_files(photos: DataFrame) -> DataFrame:
+    """``image_id, content`` of image files (by extension), spread over the cores
+    when the input is small; image jobs accept these rows and decode them inline."""
+    return spread(photos.where(has_image_extension(F.col("path"))).select("image_id", "content"))
+
+
 def decoded_rasters(photos: DataFrame, codec=None) -> DataFrame:
     """Readable images only, as ``image_id`` plus raster fields."""
     return decode_images(photos, codec).where(~F.col("is_error")).select(
@@ -74,9 +87,9 @@ def decoded_rasters(photos: DataFrame, codec=None) -> DataFrame:
     )
 
 
-def _map_raster(rasters: DataFrame, fn, schema: str = RASTER_SCHEMA, keep=("image_id",)) -> DataFrame:
+def _map_raster(rasters: DataFrame, fn, schema: str = RASTER_SCHEMA, keep=("image_id",), codec=None) -> DataFrame:
     def per_row(row):
-        arr = to_array(row)
+        arr = to_array(row, codec)
         if arr is None:
             return
         out = fn(arr, row)
