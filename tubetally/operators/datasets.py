@@ -49,6 +49,9 @@ def shuffled_positions(images: DataFrame, epochs: int, seed: int, n_buckets: int
     ``images`` holds ``split, image_id`` (other columns are carried along).
     Output adds ``epoch`` and ``pos`` (0-based, dense per split and epoch).
     """
+    if int(epochs) < 1:
+        # sequence(1, 0) would count down to [1, 0] instead of being empty
+        raise ValueError("epochs must be at least 1")
     keyed = images.select(
         "*", F.explode(F.sequence(F.lit(1), F.lit(int(epochs)))).alias("epoch")
     ).withColumn("_h", F.xxhash64(F.lit(int(seed)), F.col("split"), F.col("epoch"), F.col("image_id")))

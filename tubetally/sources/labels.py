@@ -71,7 +71,9 @@ def read_label_files(spark: SparkSession, root: str) -> DataFrame:
     """Read ``*.txt`` label files below ``root`` as ``path, modification_time, length, text``.
 
     Uses the binary-file reader so each file stays one row (its lines are then
-    split by :func:`parse_label_lines`).
+    split by :func:`parse_label_lines`). That reader skips empty files, so an
+    empty label file read this way looks like a missing one; both give a
+    labelled count of 0, but pairing reports such an image as unlabelled.
     """
     raw = (
         spark.read.format("binaryFile")
