@@ -44,7 +44,6 @@ def test_restart_resumes_without_losing_or_repeating_replies(spark):
         )
         q.awaitTermination()
 
-    spark.conf.set("spark.sql.streaming.schemaInference", "false")
     run()
     first = spark.read.parquet(f"{work}/out").count()
     requests.where("kafka_offset % 2 = 1").coalesce(1).write.mode("overwrite").parquet(f"{landing}/part=b")
