@@ -80,8 +80,17 @@ CASES = {
     "decode_errors": (jobs.decode_errors, reports_sql.DECODE_ERRORS_SQL),
 }
 
-# Jobs whose interesting cases (crowded images) appear only at the larger scale.
-LARGER_SCALE = ["merge_crowded", "crowd_adjusted_counts", "nms", "best_checkpoints", "run_summary"]
+# Jobs whose interesting cases (crowded images, long runs, many labelled images) show at the larger scale.
+LARGER_SCALE = [
+    "merge_crowded",
+    "crowd_adjusted_counts",
+    "nms",
+    "best_checkpoints",
+    "run_summary",
+    "detection_metrics",
+    "evaluate_cascade",
+    "count_blobs",
+]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
