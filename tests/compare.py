@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference query over the same tables."""
+"""Comparing a Spark result with the rows a DuckDB query returns over the same tables."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import os
 import duckdb
 
 
-class Reference:
+class Expected:
     """Rows of a DuckDB query, addressable by column name."""
 
     def __init__(self, columns, rows):
@@ -22,7 +22,7 @@ class Reference:
         return [tuple(r[i] for i in idx) for r in self.rows]
 
 
-def duckdb_result(tables_dir: str, sql: str, tables) -> Reference:
+def duckdb_result(tables_dir: str, sql: str, tables) -> Expected:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in tables:
@@ -30,7 +30,7 @@ def duckdb_result(tables_dir: str, sql: str, tables) -> Reference:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     columns = [d[0] for d in cur.description]
-    return Reference(columns, cur.fetchall())
+    return Expected(columns, cur.fetchall())
 
 
 def norm(value, digits: int = 6):
@@ -63,10 +63,10 @@ def _sorted(rows, digits):
     return sorted((tuple(norm(v, digits) for v in r) for r in rows), key=repr)
 
 
-def assert_same_rows(spark_df, reference: Reference, digits: int = 6) -> None:
+def assert_same_rows(spark_df, expected: Expected, digits: int = 6) -> None:
     columns = spark_df.columns
     got = _sorted([tuple(r) for r in spark_df.collect()], digits)
-    want = _sorted(reference.project(columns), digits)
+    want = _sorted(expected.project(columns), digits)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     mismatches = [(g, w) for g, w in zip(got, want) if g != w]
     assert not mismatches, f"{len(mismatches)} rows differ, first: {mismatches[:3]}"

@@ -1,4 +1,4 @@
-"""Each relational job equals its DuckDB reference SQL on the shared tables.
+"""Each relational job returns the same rows as its DuckDB SQL on the shared tables.
 
 Runs on the small scale and on the copy with nulls, repeated rows and
 repeated keys.
@@ -95,16 +95,16 @@ LARGER_SCALE = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_duckdb(spark, name, scale):
     job, sql = CASES[name]
     tables = data_dir(scale)
-    reference = duckdb_result(tables, sql, WORKLOAD_TABLES)
-    assert_same_rows(job(spark, tables), reference)
+    expected = duckdb_result(tables, sql, WORKLOAD_TABLES)
+    assert_same_rows(job(spark, tables), expected)
 
 
 @pytest.mark.parametrize("name", LARGER_SCALE)
-def test_matches_reference_sql_larger_scale(spark, name):
+def test_matches_duckdb_larger_scale(spark, name):
     job, sql = CASES[name]
     tables = data_dir("sf0.1")
-    reference = duckdb_result(tables, sql, WORKLOAD_TABLES)
-    assert_same_rows(job(spark, tables), reference)
+    expected = duckdb_result(tables, sql, WORKLOAD_TABLES)
+    assert_same_rows(job(spark, tables), expected)

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL stating what crowd merging returns.
+"""DuckDB SQL stating what crowd merging returns.
 
 Components come from the transitive closure of the "centres within eps"
 relation inside crowded images.

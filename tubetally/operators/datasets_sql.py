@@ -1,4 +1,4 @@
-"""DuckDB reference SQL stating what the dataset-size job returns."""
+"""DuckDB SQL stating what the dataset-size job returns."""
 
 from tubetally.sources.sources_sql import LIST_IMAGES_SQL
 

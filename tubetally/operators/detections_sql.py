@@ -1,4 +1,4 @@
-"""DuckDB reference SQL stating what the detection operators return."""
+"""DuckDB SQL stating what the detection operators return."""
 
 from tubetally.sql_fragments import BOXES, image_ext
 

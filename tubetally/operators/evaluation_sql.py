@@ -1,4 +1,4 @@
-"""DuckDB reference SQL stating what the pairing and accuracy operators return."""
+"""DuckDB SQL stating what the pairing and accuracy operators return."""
 
 from tubetally.sql_fragments import CLASS_RE, LABEL_LINES, PHOTO_HEADERS, image_ext, label_path
 

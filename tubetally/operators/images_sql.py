@@ -1,4 +1,4 @@
-"""DuckDB reference SQL stating what BMP decoding and cropping return.
+"""DuckDB SQL stating what BMP decoding and cropping return.
 
 Pixel rows are cut out of the hex text of the body: row ``r`` of a
 bottom-up image is stored at ``offset + (H - 1 - r) * stride``.

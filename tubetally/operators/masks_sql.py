@@ -1,4 +1,4 @@
-"""DuckDB reference SQL stating what the mask jobs return.
+"""DuckDB SQL stating what the mask jobs return.
 
 Pixels are enumerated explicitly: every photo pixel looks up its source cell
 of the map, foreground pixels form runs by gaps-and-islands, and blobs are

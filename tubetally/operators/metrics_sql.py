@@ -1,4 +1,4 @@
-"""DuckDB reference SQL stating what the ground-truth boxes are."""
+"""DuckDB SQL stating what the ground-truth boxes are."""
 
 from tubetally.sql_fragments import LABEL_LINES, PHOTO_HEADERS, image_ext, label_path
 

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL stating what the quarantine and report tables return."""
+"""DuckDB SQL stating what the quarantine and report tables return."""
 
 from tubetally.operators.evaluation_sql import PAIR_LABELS_SQL, RESOLVE_CLASSES_SQL
 from tubetally.sources.coco_sql import CHECKED_ANNOTATIONS

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL stating what request parsing and payload decoding return.
+"""DuckDB SQL stating what request parsing and payload decoding return.
 
 DuckDB's JSON reader is strict (double quotes only, nothing after the value),
 which makes it an independent statement of the acceptance rule.

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL stating what greedy suppression returns.
+"""DuckDB SQL stating what greedy suppression returns.
 
 A recursive walk visits each image's (or image-class group's) boxes in order
 and carries the list of kept boxes.

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL stating what the training-log jobs return."""
+"""DuckDB SQL stating what the training-log jobs return."""
 
 from tubetally.operators.training import SERIES
 

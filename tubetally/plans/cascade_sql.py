@@ -1,4 +1,4 @@
-"""DuckDB reference SQL stating what the cascade fusion and its evaluation return."""
+"""DuckDB SQL stating what the cascade fusion and its evaluation return."""
 
 from tubetally.operators.masks_sql import BLOBS, MASK_ROI_SQL
 from tubetally.operators.suppression_sql import CONFIDENT, greedy_nms_sql

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL stating what the COCO flattening returns."""
+"""DuckDB SQL stating what the COCO flattening returns."""
 
 COCO_IMAGES_SQL = """
 SELECT doc_id, img.id AS coco_image_id, pos::INT AS pos, img.file_name AS file_name,

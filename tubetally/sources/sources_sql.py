@@ -1,4 +1,4 @@
-"""DuckDB reference SQL stating what the listing and label readers return."""
+"""DuckDB SQL stating what the listing and label readers return."""
 
 from tubetally.sql_fragments import CLASS_RE, LABEL_LINES, SPLIT_RE
 

@@ -1,6 +1,6 @@
-"""Shared fragments of the DuckDB reference SQL that states what jobs return.
+"""Shared fragments of the DuckDB SQL that states what jobs return.
 
-The reference SQL of each job lives beside the job's module (``*_sql.py``);
+The DuckDB SQL of each job lives beside the job's module (``*_sql.py``);
 these helpers keep the common parts (BMP header bytes, layout patterns,
 label-line parsing, distinct boxes) written once.
 """
