@@ -99,3 +99,13 @@ def test_photo_bytes_are_read_at_most_once(spark, name):
 
     plan = plan_of(getattr(jobs, name)(spark, data_dir("sf0.001")))
     assert len(re.findall(r"FileScan parquet \[[^\]]*content#", plan)) <= 1, name
+
+
+def test_spread_only_touches_under_partitioned_inputs(spark):
+    from tubetally.functions.arrow import spread
+
+    target = spark.sparkContext.defaultParallelism
+    small = spark.range(100).coalesce(1)
+    assert spread(small).rdd.getNumPartitions() == target
+    wide = spark.range(0, 1000, numPartitions=target * 2)
+    assert spread(wide) is wide
