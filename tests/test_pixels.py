@@ -139,3 +139,17 @@ def test_roi_stays_inside_the_image(spark):
         assert roi == (got.x1, got.y1, got.x2, got.y2)
 
     check()
+
+
+def test_header_with_overflowing_size_is_unreadable_not_an_error(spark):
+    import struct
+
+    from pyspark.sql import functions as F
+
+    # A made-up junk body: BMP magic with a width and height near 2**31.
+    junk = b"BM" + b"\0" * 8 + struct.pack("<I", 54) + struct.pack("<I", 40) + struct.pack("<ii", 2**31 - 1, 2**31 - 1)
+    junk += struct.pack("<HHI", 1, 24, 0) + b"\0" * 20
+    df = spark.createDataFrame([(1, junk)], "image_id long, content binary")
+    row = df.select(bmp.header_columns(F.col("content")).alias("h")).collect()[0].h
+    assert row.readable is False and row.width is None
+    assert bmp.decode(junk) is None

@@ -47,6 +47,8 @@ def header_columns(content: Column) -> Column:
 
     ``height`` is the absolute value of the declared height. Everything runs
     as JVM expressions, so jobs that only need image sizes never call Python.
+    A junk header declaring sizes whose pixel area overflows 64 bits is simply
+    unreadable (``try_multiply``), never an arithmetic error.
     """
     width = _i32(content, 18)
     height = _i32(content, 22)
@@ -60,7 +62,7 @@ def header_columns(content: Column) -> Column:
             & (_u32(content, 30) == 0)
             & (width > 0)
             & (height != 0)
-            & (F.length(content) >= _u32(content, 10) + stride * abs_height),
+            & (F.length(content) >= F.try_add(_u32(content, 10), F.try_multiply(stride, abs_height))),
             F.lit(False),
         )
     )

@@ -53,13 +53,13 @@ FROM (
 """
 
 _PAYLOAD_ROWS = bmp_rows(
-    f"SELECT kafka_partition, kafka_offset, payload FROM ({DECODE_PAYLOADS_SQL}) WHERE NOT is_error",
+    "SELECT kafka_partition, kafka_offset, payload FROM p WHERE NOT is_error",
     "kafka_partition, kafka_offset",
     "payload",
 )
 
 DECODE_REQUEST_IMAGES_SQL = f"""
-WITH p AS ({DECODE_PAYLOADS_SQL}),
+WITH p AS MATERIALIZED ({DECODE_PAYLOADS_SQL}),
 d AS ({_PAYLOAD_ROWS}),
 px AS ({decoded_pixels("SELECT * FROM d", "kafka_partition, kafka_offset")})
 SELECT p.kafka_partition, p.kafka_offset,

@@ -43,7 +43,7 @@ SELECT {keys}, hx, off, hgt,
 FROM (
   SELECT {keys}, hx, off, w, hgt,
          coalesce(n >= 54 AND substr(hx, 1, 4) = '424D' AND bpp = 24 AND comp = 0
-                  AND w > 0 AND hgt <> 0 AND n >= off + ((w * 3 + 3) // 4) * 4 * abs(hgt), false) AS readable
+                  AND w > 0 AND hgt <> 0 AND n >= off + ((w * 3 + 3) // 4) * 4 * abs(hgt)::DOUBLE, false) AS readable
   FROM (
     SELECT {keys}, octet_length({blob}) AS n, hx,
            {u16(28)} AS bpp, {u32(30)} AS comp, {i32(18)} AS w, {i32(22)} AS hgt, {u32(10)} AS off
