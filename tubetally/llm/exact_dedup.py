@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tubetally.llm.frames import stored
+from tubetally.llm.words import mix
 from tubetally.session import ship_package
 from tubetally.sources.tables import read_table
 
@@ -36,11 +37,7 @@ def text_digests(docs: DataFrame) -> DataFrame:
 
 
 def _mix(keys: np.ndarray, seed: int) -> np.ndarray:
-    """A seeded 64-bit finaliser (xor-shift and multiply)."""
-    h = keys + np.uint64(seed * 0x9E3779B97F4A7C15 % 2**64)
-    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
-        h = (h ^ (h >> np.uint64(30))) * np.uint64(factor)
-    return h ^ (h >> np.uint64(31))
+    return mix(keys + np.uint64(seed * 0x9E3779B97F4A7C15 % 2**64))
 
 
 def _slots(h: np.ndarray, segment: int, segments: int) -> np.ndarray:
