@@ -17,7 +17,7 @@ SLICE_ROWS = 500
 
 def map_slices(
     df: DataFrame,
-    schema: str,
+    schema: str | StructType,
     function: Callable[[list[dict[str, list]]], Iterator[dict[str, list]]],
 ) -> DataFrame:
     """Run ``function`` once per partition over column slices of ``df``.
@@ -27,8 +27,7 @@ def map_slices(
     for the whole partition and never holds more than one slice.
     """
     ship_package(df.sparkSession)
-    struct = _parse_datatype_string(schema)
-    assert isinstance(struct, StructType)
+    struct = schema if isinstance(schema, StructType) else _parse_datatype_string(schema)
     out = to_arrow_schema(struct)
 
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import regex
@@ -26,6 +27,7 @@ FEATURES = 8192
 PIECE_BYTES = 1 << 20
 #: What a text gets that is null or has no letter.
 UNKNOWN = "und"
+LETTER = regex.compile(r"\p{L}")
 #: A second-best language with more than this share of the best one's likelihood is close.
 AMBIGUOUS = 0.5
 
@@ -110,6 +112,16 @@ def train(docs: DataFrame) -> LanguageModel:
     return LanguageModel(languages, code, np.array([one - other for one, other in sides]).reshape(-1, FEATURES))
 
 
+def classify(text: str | None, model: LanguageModel) -> tuple[str, float, bool]:
+    """Language, its score from 0 to 1, and whether another one is close."""
+    if not model.languages or text is None or not LETTER.search(text):
+        return UNKNOWN, 0.0, False
+    scores = model.scores(ngram_counts(text))
+    best = int(scores.argmax())
+    rest = np.delete(scores, best)
+    return model.languages[best], float(scores[best]), bool(len(rest) and rest.max() > AMBIGUOUS * scores[best])
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, lang_pred, score, ambiguous`` for every row of ``docs``.
 
@@ -119,24 +131,25 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def predict(slices: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
-        letter = regex.compile(r"\p{L}")
         for rows in slices:
-            found = []
-            for text in rows["text"]:
-                if not model.languages or text is None or not letter.search(text):
-                    found.append((UNKNOWN, 0.0, False))
-                    continue
-                scores = model.scores(ngram_counts(text))
-                best = int(scores.argmax())
-                rest = np.delete(scores, best)
-                close = bool(len(rest) and rest.max() > AMBIGUOUS * scores[best])
-                found.append((model.languages[best], float(scores[best]), close))
-            lang, score, ambiguous = zip(*found, strict=True)
+            lang, score, ambiguous = zip(*[classify(text, model) for text in rows["text"]], strict=True)
             yield {"doc_id": rows["doc_id"], "lang_pred": lang, "score": score, "ambiguous": ambiguous}
 
-    return map_slices(
-        docs.select("doc_id", "text"), "doc_id long, lang_pred string, score double, ambiguous boolean", predict
-    )
+    schema = "doc_id long, lang_pred string, score double, ambiguous boolean"
+    return map_slices(docs.select("doc_id", "text"), schema, predict)
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` without the texts that are in no language; a missing ``lang`` is filled in."""
+
+    def rows(slices: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
+        for part in slices:
+            found = [classify(text, model)[0] for text in part["text"]]
+            part["lang"] = [lang or other for lang, other in zip(part["lang"], found, strict=True)]
+            kept = [lang != UNKNOWN for lang in found]
+            yield {name: list(compress(values, kept)) for name, values in part.items()}
+
+    return map_slices(docs, docs.schema, rows)
 
 
 def held_out() -> Column:

@@ -26,6 +26,8 @@ from tubetally.llm.frames import map_slices, stored
 from tubetally.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
+#: The vocabulary, in the folder that TOKENIZER_DIR names.
+RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Token that ends every document.
 END_ID = 0
 #: Pieces solved together, islands per block, epochs, and offspring per epoch.
@@ -234,5 +236,5 @@ def pack_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``documents`` table as packed training sequences."""
-    ranks_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    ranks_file = os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
     return pack_documents(read_table(spark, tables_dir, "documents"), ranks_file)

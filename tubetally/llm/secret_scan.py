@@ -137,6 +137,18 @@ def redact(text: str, mark: str = "[secret]") -> str:
     return "".join([*kept, text[at:]])
 
 
+def redact_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` with every secret replaced in ``text``, and ``n_chars`` to match."""
+
+    def rows(slices: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
+        for part in slices:
+            part["text"] = [text and redact(text) for text in part["text"]]
+            part["n_chars"] = [n if text is None else len(text) for text, n in zip(part["text"], part["n_chars"], strict=True)]
+            yield part
+
+    return map_slices(docs, docs.schema, rows)
+
+
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in the texts of the ``documents`` table."""
     return scan(read_table(spark, tables_dir, "documents"))
