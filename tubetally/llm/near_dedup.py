@@ -90,7 +90,8 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
 
 def confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets share at least ``percent`` of their union."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # The ids grow with the documents, so they are never broadcast, whatever their size today.
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
     sets = stored(shingle_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), size), "shingle-sets")
     one, other = (sets.select(F.col("doc_id").alias(name), F.col("members").alias(f"of_{name}")) for name in "ab")
     both = pairs.join(one, "a").join(other, "b")
