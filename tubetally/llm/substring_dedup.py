@@ -31,6 +31,8 @@ from tubetally.sources.tables import read_table
 
 #: Words in a passage, and in its anchor.
 DEPTH, ANCHOR = 13, 5
+#: Bits of an anchor's hash. Two anchors that fall together cost a look, not a wrong result.
+ANCHOR_BITS = 48
 #: An anchor in more documents than this gets the longer prefix.
 CROWDED = 1000
 
@@ -39,7 +41,7 @@ def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchor hashes of a document, and the first and last passage that each stands for."""
     if len(words) < DEPTH:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    runs = sequence_hashes(words, ANCHOR)
+    runs = sequence_hashes(words, ANCHOR) >> np.uint64(64 - ANCHOR_BITS)
     view = np.lib.stride_tricks.sliding_window_view(runs, DEPTH - ANCHOR + 1)
     at = np.arange(len(view)) + view.argmin(axis=1)
     first = np.flatnonzero(np.diff(at, prepend=-1))
