@@ -88,7 +88,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     firsts = [tuple(row) for row in docs.groupBy("run").agg(F.max("key")).orderBy("run").collect()]
     follows = [(first, after) for (_, first), (after, _) in zip(firsts, firsts[1:] + firsts[:1], strict=True)]
     lent = docs.sparkSession.createDataFrame(follows, "key long, run double")
-    lent = docs.drop("run").join(lent, "key").withColumn("lent", F.lit(True))
+    lent = docs.drop("run").join(F.broadcast(lent), "key").withColumn("lent", F.lit(True))
     both = docs.withColumn("lent", F.lit(False)).unionByName(lent)
     return both.repartition(partitions, "run").sortWithinPartitions("run", "lent", F.desc("key"))
 
