@@ -82,7 +82,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = 8 * partitions
     points = sorted(set(docs.approxQuantile("at", [i / runs for i in range(1, runs)], 0.1 / runs)))
-    splits = [-float("inf"), *points, float("inf")]
+    splits = [-float("inf"), *(points or [0.0]), float("inf")]
     docs = Bucketizer(splits=splits, inputCol="at", outputCol="run").transform(docs).drop("at")
     # One row per run: their number follows the partitions, not the documents.
     firsts = [tuple(row) for row in docs.groupBy("run").agg(F.max("key")).orderBy("run").collect()]

@@ -57,7 +57,7 @@ def codewords(languages: int) -> np.ndarray:
     """
     if languages <= 5:
         splits = np.arange(1, max(1, 2 ** (languages - 1)))
-        return np.array([[1 if s >> i & 1 else -1 for s in splits] for i in range(languages)]).reshape(languages, -1)
+        return np.array([[1 if s >> i & 1 else -1 for s in splits] for i in range(languages)]).reshape(languages, len(splits))
     rng = np.random.default_rng(7)
     while True:
         code = rng.choice([-1, 1], size=(languages, 10 * int(np.ceil(np.log2(languages)))))
