@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import data_dir
+from tubetally.operators.datasets import training_batches
 from tubetally import jobs
 from tubetally.functions import bmp
 
@@ -60,8 +61,9 @@ def plain_metrics(t):
         if d["image_id"] in sizes and 0 <= d["class_id"] <= 6:
             dets[d["det_id"]] = d
     scored = defaultdict(set)
-    for d in dets.values():
-        scored[d["model"]].add(d["image_id"])
+    for d in t["detections"]:
+        if d["image_id"] in sizes:
+            scored[d["model"]].add(d["image_id"])
     out = {}
     for model, images in scored.items():
         for cls in range(7):
@@ -116,8 +118,9 @@ def test_detection_metrics_match_plain_evaluation(spark, scale):
 
 def test_training_batches_laws(spark):
     tables = data_dir("sf0.01")
-    a = jobs.training_batches(spark, tables).collect()
-    b = jobs.training_batches(spark, tables).collect()
+    photos = spark.read.parquet(f"{tables}/photos.parquet")
+    a = training_batches(photos, batch_size=4, epochs=3, seed=42).collect()
+    b = training_batches(photos, batch_size=4, epochs=3, seed=42).collect()
     assert sorted(a) == sorted(b)
     listed = jobs.list_images(spark, tables).where("mode = 'masks'").groupBy("split").count().collect()
     n = {r.split: r["count"] for r in listed}

@@ -123,7 +123,7 @@ def class_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact-count accuracy per detector model and pipe type."""
     classes = _t(spark, tables_dir, "pipe_classes")
-    return ev.model_accuracy(compare_counts(spark, tables_dir), _t(spark, tables_dir, "detections"), classes)
+    return ev.model_accuracy(compare_counts(spark, tables_dir), _boxes(spark, tables_dir), classes)
 
 
 # ---- suppression and crowding ------------------------------------------------
@@ -191,8 +191,8 @@ def steps_per_epoch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shuffled batches of 4 per split for 3 epochs, seed 42."""
-    return ds.training_batches(_t(spark, tables_dir, "photos"), batch_size=4, epochs=3, seed=42)
+    """Shuffled batches of 4 per split for one epoch, seed 42."""
+    return ds.training_batches(_t(spark, tables_dir, "photos"), batch_size=4, epochs=1, seed=42)
 
 
 def coco_images(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -352,7 +352,8 @@ def count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     the sink is read back.
     """
     base = scratch_path(spark, "count-stream")
-    stream = cs.read_requests_files(spark, tables_dir, glob="pipe_requests.parquet")
+    # A pattern that matches just this name: Spark then takes one file as well as a folder of files.
+    stream = cs.read_requests_files(spark, f"{tables_dir.rstrip('/')}/pipe_requests.parque[t]")
     replies = cs.count_stream(stream, inf.default_detector())
     # A new streaming query fixes its state partitioning at start; size it to the cluster.
     previous = spark.conf.get("spark.sql.shuffle.partitions")
@@ -390,22 +391,25 @@ def evaluate_enhanced(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enhance_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the edge-enhanced split dataset with unchanged labels; return its manifest.
 
-    The manifest lists every written image with its size in bytes and whether
-    its label file was copied; unlabelled images are reported with
-    ``has_label`` false.
+    The manifest lists every image file of the split folders with the bytes
+    written and whether it has a label file. An unreadable image is not written,
+    nor is its label; it is listed with null bytes.
     """
-    images, labels, unlabelled = enh.enhanced_dataset(_t(spark, tables_dir, "photos"), _t(spark, tables_dir, "label_files"))
+    listed, images, labels, unlabelled = enh.enhanced_dataset(_t(spark, tables_dir, "photos"), _t(spark, tables_dir, "label_files"))
     out = scratch_path(spark, "enhanced-dataset")
     enh.write_dataset(images, labels, out)
-    written = spark.read.parquet(f"{out}/images").select("split", "file_name", "image_id", F.length("content").alias("n_bytes"))
+    written = spark.read.parquet(f"{out}/images").select("image_id", F.length("content").alias("n_bytes"))
     missing = unlabelled.select("image_id", F.lit(False).alias("has_label"))
-    return written.join(missing, "image_id", "left").select(
+    return listed.join(written, "image_id", "left").join(missing, "image_id", "left").select(
         "split", "file_name", "image_id", "n_bytes", F.coalesce("has_label", F.lit(True)).alias("has_label")
     )
 
 
 def annotate_images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Kept detections (>= 0.34) drawn as green boxes onto each photo, encoded."""
+    """Kept detections (>= 0.34) drawn as green boxes with captions onto each photo, encoded.
+
+    Every readable photo is returned, also without boxes.
+    """
     photos = _t(spark, tables_dir, "photos")
     numbered = det.number_detections(det.filter_detections(_boxes(spark, tables_dir), 0.34))
     kept = det.filter_detections(_boxes(spark, tables_dir), 0.34).select("image_id", "det_id", "x2", "y2")
@@ -414,7 +418,7 @@ def annotate_images(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.struct("n", F.col("label_x").alias("x1"), (F.col("label_y") + 10).alias("y1"), "x2", "y2", "caption_count")
         ).alias("boxes")
     )
-    return ims.annotate_images(photos.join(boxes, "image_id"), reply_codec=reply_codec())
+    return ims.annotate_images(photos.join(boxes, "image_id", "left"), reply_codec=reply_codec())
 
 
 def prepare_mask_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

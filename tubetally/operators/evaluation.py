@@ -200,17 +200,24 @@ def class_accuracy(compared: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def model_accuracy(compared: DataFrame, detections: DataFrame, classes: DataFrame) -> DataFrame:
+def model_accuracy(compared: DataFrame, boxes: DataFrame, classes: DataFrame, min_conf: float = 0.34) -> DataFrame:
     """Exact-count accuracy per detector model and pipe class.
 
-    An image belongs to the model that scored it; images no model scored are
-    left out. Every (model, class) pair appears, untested ones with total 0.
+    An image counts for every model that scored it, each with its own boxes;
+    images no model scored are left out. Every (model, class) pair appears,
+    untested ones with total 0.
     """
-    scored = detections.select("image_id", "model").distinct()
+    from tubetally.functions.boxes import confidence_passes
+
+    kept = F.count_if(confidence_passes(F.col("confidence"), min_conf))
+    scored = boxes.select("image_id", "model").distinct()
+    counted = boxes.groupBy("image_id", "class_id", "model").agg(kept.alias("found"))
     stats = (
-        compared.join(scored, "image_id", "inner")
+        compared.select("image_id", "class_id", "truth")
+        .join(scored, "image_id")
+        .join(counted, ["image_id", "class_id", "model"], "left")
         .groupBy("model", "class_id")
-        .agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("correct")).alias("correct"))
+        .agg(F.count(F.lit(1)).alias("total"), F.count_if(F.coalesce("found", F.lit(0)) == F.col("truth")).alias("correct"))
     )
     grid = scored.select("model").distinct().select("model", F.explode(pipe_class_ids(classes)).alias("class_id"))
     return (

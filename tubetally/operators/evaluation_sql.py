@@ -59,9 +59,15 @@ WITH cc AS ({COMPARE_COUNTS_SQL}),
 scored AS (SELECT DISTINCT image_id, model FROM detections),
 models AS (SELECT DISTINCT model FROM detections),
 cls AS (SELECT class_id FROM pipe_classes WHERE NOT is_background),
+found AS (
+  SELECT image_id, class_id, model, count(DISTINCT det_id) AS n
+  FROM detections WHERE confidence >= 0.34::FLOAT GROUP BY 1, 2, 3
+),
 s AS (
-  SELECT s.model, cc.class_id, count(*) AS total, count(*) FILTER (WHERE cc.correct) AS correct
-  FROM cc JOIN scored s USING (image_id) GROUP BY 1, 2
+  SELECT s.model, cc.class_id, count(*) AS total, count(*) FILTER (WHERE coalesce(f.n, 0) = cc.truth) AS correct
+  FROM cc JOIN scored s USING (image_id)
+  LEFT JOIN found f ON f.image_id = cc.image_id AND f.class_id = cc.class_id AND f.model = s.model
+  GROUP BY 1, 2
 )
 SELECT m.model, c.class_id, coalesce(s.total, 0) AS total, coalesce(s.correct, 0) AS correct,
        CASE WHEN coalesce(s.total, 0) = 0 THEN NULL ELSE round(100.0::DOUBLE * s.correct / s.total, 2) END AS accuracy

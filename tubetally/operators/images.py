@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tubetally.functions.captions import draw_caption
 from tubetally.functions import pixels as px
 from tubetally.functions.arrow import map_rows, spread
 from tubetally.functions.codecs import default_codec
@@ -177,7 +178,7 @@ def crop_photos(photos_with_roi: DataFrame, codec=None) -> DataFrame:
 
 
 def annotate_images(photos_with_boxes: DataFrame, codec=None, reply_codec=None, caption: str = "caption_count") -> DataFrame:
-    """Draw each image's boxes as green 2-pixel rectangles and encode the result.
+    """Draw each image's boxes as green 2-pixel rectangles with their captions and encode the result.
 
     Input: ``image_id, content`` plus ``boxes array<struct<n, x1, y1, x2, y2,
     caption...>>`` (null or empty for images without boxes); decoding, drawing
@@ -195,6 +196,7 @@ def annotate_images(photos_with_boxes: DataFrame, codec=None, reply_codec=None,
         boxes = sorted(row.get("boxes") or [], key=lambda b: b["n"])
         for b in boxes:
             px.draw_box(out, b["x1"], b["y1"], b["x2"], b["y2"], (0, 255, 0), 2)
+            draw_caption(out, b.get(caption) or "", b["x1"], b["y1"] - 10)
         yield {
             "image_id": row["image_id"],
             "n_boxes": len(boxes),

@@ -156,8 +156,10 @@ def detection_metrics(
         (F.col("cy") - F.col("h") / 2).alias("y1"),
         (F.col("cx") + F.col("w") / 2).alias("x2"),
         (F.col("cy") + F.col("h") / 2).alias("y2"),
-    ).where(F.col("class_id").between(0, 6))
+    )
+    # An image counts for a model that scored it, whatever classes it found there.
     scored = preds.select("model", "image_id").distinct()
+    preds = preds.where(F.col("class_id").between(0, 6))
     model_truth = truth.join(scored, "image_id")
     n_truth = model_truth.groupBy("model", "class_id").agg(F.count(F.lit(1)).alias("n_truth"))
 

@@ -38,7 +38,7 @@ def _iou(a: str, b: str) -> str:
 
 DETECTION_METRICS_SQL = f"""
 WITH RECURSIVE p AS ({_PREDS}),
-scored AS (SELECT DISTINCT model, image_id FROM p),
+scored AS (SELECT DISTINCT model, image_id FROM detections WHERE image_id IN ({_IMAGES})),
 mt AS (SELECT s.model, t.* FROM ({LABEL_BOXES_SQL}) t JOIN scored s USING (image_id)),
 n_truth AS (SELECT model, class_id, count(*) AS n_truth FROM mt GROUP BY 1, 2),
 d AS (SELECT *, row_number() OVER (PARTITION BY model, image_id, class_id ORDER BY confidence DESC, det_id) AS rk FROM p),

@@ -5,8 +5,8 @@ strict JSON value (double quotes only; white space around it allowed) that
 is an object with the key ``image``. The check runs in the JVM with the
 variant parser: wrapped as ``[text]`` and ``[text,0]`` the trimmed text must
 give arrays of one and two elements, which rejects trailing content the
-parser would otherwise ignore. Everything the
-parser does not accept goes to a quarantine table with its reason, so no
+parser would otherwise ignore. A key may be repeated; the last value counts.
+Everything the parser does not accept goes to a quarantine table with its reason, so no
 message disappears silently.
 """
 
@@ -19,6 +19,8 @@ from tubetally.functions.arrow import map_rows
 from tubetally.functions.codecs import default_codec
 
 _JSON_SPACE = r"^[ \t\n\r]+|[ \t\n\r]+$"
+# Standard JSON only, with strings of any length (an image of 36 MB is 48 million characters).
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 _BASE64 = r"^[A-Za-z0-9+/]*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
 
 
@@ -45,8 +47,9 @@ def classify(requests: DataFrame) -> DataFrame:
     """
     text = F.when(F.is_valid_utf8(F.col("msg_value")), F.col("msg_value").cast("string"))
     trimmed = F.regexp_replace(text, _JSON_SPACE, "")
-    single = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]")))
-    pair = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit(",0]")))
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    single = F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), "variant", _STRICT_JSON)
+    pair = F.from_json(F.concat(F.lit("["), trimmed, F.lit(",0]")), "variant", _STRICT_JSON)
     one_value = F.coalesce(_array_of(single, 1) & _array_of(pair, 2), F.lit(False))
     parsed = F.struct(F.when(one_value, F.variant_get(single, "$[0]", "variant")).alias("_doc"))
     staged = requests.select("*", F.inline(F.array(parsed)))
@@ -76,7 +79,7 @@ def parse_requests(requests: DataFrame, dedupe: bool = True) -> DataFrame:
         .select(
             "kafka_partition",
             "kafka_offset",
-            F.col("msg_key").cast("string").alias("msg_key"),
+            F.make_valid_utf8(F.col("msg_key").cast("string")).alias("msg_key"),
             "msg_time",
             image.alias("image"),
         )

@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tubetally.functions.captions import draw_caption
 from tubetally.functions import pixels as px
 from tubetally.functions.arrow import map_rows, spread
 from tubetally.functions.codecs import default_codec
@@ -75,6 +76,7 @@ def enhanced_counts(
                           "caption": caption(n, cls, -neg)})
             if draw:
                 px.draw_box(overlay, x1, y1, x2, y2, (0, 255, 0), 2)
+                draw_caption(overlay, boxes[-1]["caption"], x1, y1 - 10)
         yield {**base, "is_error": False, "n_objects": len(boxes), "boxes": boxes,
                "annotated": reply_codec.encode(overlay) if draw else None}
 
@@ -104,9 +106,10 @@ def evaluate_enhanced(photos: DataFrame, label_files: DataFrame, classes: DataFr
     return ev.class_accuracy(compared, classes)
 
 
-def enhanced_dataset(photos: DataFrame, label_files: DataFrame, codec=None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The enhanced copy of a split dataset: ``(images, labels, unlabelled)``.
+def enhanced_dataset(photos: DataFrame, label_files: DataFrame, codec=None) -> tuple[DataFrame, ...]:
+    """The enhanced copy of a split dataset: ``(listed, images, labels, unlabelled)``.
 
+    ``listed``: ``split, file_name, image_id`` of every image file it covers.
     ``images``: ``split, file_name, image_id, content`` holding the encoded
     edge map of every readable split image (lower-case image extensions),
     computed in one pass where the photos are read. ``labels``: the label
@@ -129,16 +132,18 @@ def enhanced_dataset(photos: DataFrame, label_files: DataFrame, codec=None) -> t
         "split string, file_name string, image_id long, content binary",
     )
     paths = list_images(photos).where(F.col("mode") == "enhance").select("image_id", "split", "path")
-    label_paths = paths.select("split", ev.label_path(F.col("path")).alias("path"))
+    label_paths = paths.select("image_id", "split", ev.label_path(F.col("path")).alias("path"))
     labels = label_files.join(label_paths, "path").select(
-        "split", file_name(F.col("path")).alias("file_name"), "path", "text"
+        "image_id", "split", file_name(F.col("path")).alias("file_name"), "path", "text"
     )
     pairs = ev.pair_labels(photos.join(paths.select("image_id"), "image_id", "left_semi"), label_files)
     unlabelled = ev.unlabelled_images(pairs)
-    return images, labels, unlabelled
+    return paths.select("split", file_name(F.col("path")).alias("file_name"), "image_id"), images, labels, unlabelled
 
 
 def write_dataset(images: DataFrame, labels: DataFrame, out_dir: str) -> None:
-    """Store an image dataset and its labels as parquet tables partitioned by split."""
-    images.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir.rstrip('/')}/images")
-    labels.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir.rstrip('/')}/labels")
+    """Store an image dataset and the labels of its images as parquet tables partitioned by split."""
+    path = f"{out_dir.rstrip('/')}/images"
+    images.write.mode("overwrite").partitionBy("split").parquet(path)
+    written = images.sparkSession.read.parquet(path).select("image_id")
+    labels.join(written, "image_id", "left_semi").write.mode("overwrite").partitionBy("split").parquet(f"{out_dir.rstrip('/')}/labels")

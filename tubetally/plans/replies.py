@@ -51,7 +51,12 @@ def count_replies(payloads: DataFrame, detector=None, codec=None, reply_codec=No
         if arr is None:
             yield {**base, "status": "error", "error_message": "payload is not a decodable image"}
             return
-        out = {**base, "status": "success", "total_pipe": len(detector.predict(arr))}
+        try:
+            found = len(detector.predict(arr))
+        except Exception as failure:  # a supplied model may raise anything; the other messages are still answered
+            yield {**base, "status": "error", "error_message": f"detector failed: {failure}"}
+            return
+        out = {**base, "status": "success", "total_pipe": found}
         if with_image:
             out["out_image"] = base64.b64encode(reply_codec.encode(arr)).decode("ascii")
         yield out
@@ -64,7 +69,3 @@ def count_requests_batch(requests: DataFrame, detector=None, codec=None) -> Data
     replies = count_replies(accepted_payloads(parse_requests(requests)), detector, codec, with_image=False)
     return replies.select("kafka_partition", "kafka_offset", "msg_key", "status", "total_pipe", "error_message")
 
-
-def write_replies_table(replies: DataFrame, path: str) -> None:
-    """Store replies as a parquet table, one row per message."""
-    replies.write.mode("overwrite").parquet(path)

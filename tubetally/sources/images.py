@@ -122,7 +122,8 @@ def scan_images(
     ``content``. The extension filter is matched ignoring case by the reader's
     glob, so other files are never opened.
     """
-    glob = "*.{" + ",".join(sorted({e for x in extensions for e in (x.lower(), x.upper())})) + "}"
+    any_case = ("".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in x) for x in sorted(extensions))
+    glob = "*.{" + ",".join(any_case) + "}"
     reader = spark.read.format("binaryFile").option("pathGlobFilter", glob)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")

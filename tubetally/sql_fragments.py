@@ -86,10 +86,10 @@ SELECT path, line_no, TRY_CAST(tokens[1] AS INT) AS class_id,
        CASE WHEN ok THEN c3 END AS w, CASE WHEN ok THEN c4 END AS h
 FROM (
   SELECT path, line_no, tokens,
-         TRY_CAST(tokens[2] AS DOUBLE) AS c1, TRY_CAST(tokens[3] AS DOUBLE) AS c2,
-         TRY_CAST(tokens[4] AS DOUBLE) AS c3, TRY_CAST(tokens[5] AS DOUBLE) AS c4,
-         len(tokens) >= 5 AND TRY_CAST(tokens[2] AS DOUBLE) IS NOT NULL AND TRY_CAST(tokens[3] AS DOUBLE) IS NOT NULL
-           AND TRY_CAST(tokens[4] AS DOUBLE) IS NOT NULL AND TRY_CAST(tokens[5] AS DOUBLE) IS NOT NULL AS ok
+         TRY_CAST(regexp_extract(tokens[2], '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') AS DOUBLE) AS c1, TRY_CAST(regexp_extract(tokens[3], '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') AS DOUBLE) AS c2,
+         TRY_CAST(regexp_extract(tokens[4], '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') AS DOUBLE) AS c3, TRY_CAST(regexp_extract(tokens[5], '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') AS DOUBLE) AS c4,
+         len(tokens) >= 5 AND TRY_CAST(regexp_extract(tokens[2], '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') AS DOUBLE) IS NOT NULL AND TRY_CAST(regexp_extract(tokens[3], '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') AS DOUBLE) IS NOT NULL
+           AND TRY_CAST(regexp_extract(tokens[4], '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') AS DOUBLE) IS NOT NULL AND TRY_CAST(regexp_extract(tokens[5], '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') AS DOUBLE) IS NOT NULL AS ok
   FROM (
     SELECT path, line_no, regexp_extract_all(line, '\S+') AS tokens
     FROM (
