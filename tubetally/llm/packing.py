@@ -33,7 +33,7 @@ END_ID = 0
 #: Pieces solved together, islands per block, epochs, and offspring per epoch.
 BLOCK_PIECES, ISLANDS, EPOCHS, OFFSPRING = 4000, 3, 2, 12
 #: Encoded words that a task remembers; it starts afresh beyond that.
-REMEMBERED = 700_000
+REMEMBERED = 250_000
 
 #: How the vocabulary's tokenizer splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -207,13 +207,15 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     islands = lengths.withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))))
     none = F.array().cast("array<array<array<int>>>")
     state = islands.withColumn("arrived", none)
+    # Little data but much work: a fixed number of partitions is not merged into a few tasks.
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for epoch in range(EPOCHS):
         if epoch:
             onward = F.pmod(F.col("island") + 1, F.lit(ISLANDS)).alias("island")
             elites = solved.select("block", "island", "bins").unionByName(solved.select("block", onward, "bins"))
             arrived = elites.groupBy("block", "island").agg(F.collect_list("bins").alias("arrived"))
             state = islands.join(arrived, ["block", "island"])
-        solved = stored(_islands(state.repartition("block", "island"), size, epoch), "packing-islands")
+        solved = stored(_islands(state.repartition(tasks, "block", "island"), size, epoch), "packing-islands")
     best = solved.groupBy("block").agg(F.max_by("bins", F.struct("score", "island")).alias("bins"))
     placed = grouped.join(best, "block").select("block", "items", F.posexplode("bins").alias("bin", "members"))
     members = F.transform("members", lambda i: F.element_at("items", i + 1))

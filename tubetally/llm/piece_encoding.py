@@ -26,7 +26,7 @@ from tubetally.sources.tables import read_table
 #: Stands for a space inside pieces.
 SPACE = "▁"
 #: Encoded parts that a task remembers; it starts afresh beyond that.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 #: Parts of up to this many characters are merged on a plain list.
 SHORT = 100
 
@@ -62,7 +62,7 @@ class PieceCodec:
                 self.raw.append(piece.replace(SPACE, " ").encode())
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("a piece of this vocabulary holds a space after another character")
-        self.seen: dict[str, tuple[int, ...]] = {}
+        self.seen: dict[str, bytes] = {}
 
     def merge_short(self, symbols: list[str]) -> list[str]:
         """Merge with the agenda as a plain list, one entry per adjacent pair: quick for words."""
@@ -101,8 +101,11 @@ class PieceCodec:
                 heapq.heappush(agenda, (costs[longer], start, longer))
         return [symbol for symbol in symbols if symbol]
 
-    def encode_part(self, part: str) -> tuple[int, ...]:
-        """Merge adjacent symbols of one part, best score first, leftmost first among equals."""
+    def encode_part(self, part: str) -> bytes:
+        """Merge adjacent symbols of one part, best score first, leftmost first among equals.
+
+        The ids come as little-endian 32-bit integers, which take little room when remembered.
+        """
         merged = (self.merge_short if len(part) <= SHORT else self.merge_long)(list(part))
         found: list[int] = []
         for symbol in merged:
@@ -110,11 +113,11 @@ class PieceCodec:
                 found.append(known)
             else:
                 found += [self.byte_ids[byte] for byte in symbol.encode()]
-        return tuple(found)
+        return np.array(found, "<u4").tobytes()
 
     def encode(self, text: str) -> list[int]:
         """Ids of the whole text between the begin and end ids."""
-        ids = [self.bos]
+        encoded: list[bytes] = []
         seen = self.seen
         if text:
             for part in split_parts(text):
@@ -124,9 +127,8 @@ class PieceCodec:
                     known = self.encode_part(part)
                     if len(part) <= 64:
                         seen[part] = known
-                ids += known
-        ids.append(self.eos)
-        return ids
+                encoded.append(known)
+        return [self.bos, *np.frombuffer(b"".join(encoded), "<u4").tolist(), self.eos]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the space that encoding puts in front.

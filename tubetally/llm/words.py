@@ -7,7 +7,7 @@ import hashlib
 import numpy as np
 
 #: Words that a task remembers; it starts afresh beyond that.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 
 class WordHashes(dict):
