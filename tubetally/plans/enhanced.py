@@ -4,8 +4,8 @@ Per image, one Arrow pass decodes, computes the edge map, paints strong edges
 onto the original, runs the detector on that overlay, keeps boxes at
 confidence >= 0.34 (optionally of one class), numbers them by confidence,
 draws them and encodes the annotated image. A bad image gives count 0 and no
-image. Image bytes are never shuffled: the pass runs where the photos are
-read, and only counts travel to the joins with label truth.
+image. The pass runs where the photos are read. Only the evaluation selects
+labelled images first, as a detector costs more than moving an image.
 """
 
 from __future__ import annotations
@@ -95,11 +95,13 @@ def count_enhanced(photos: DataFrame, detector=None, expected_class: int | None
 
 def evaluate_enhanced(photos: DataFrame, label_files: DataFrame, classes: DataFrame, detector=None) -> DataFrame:
     """Per pipe class: class-folder images whose enhanced count of the folder's
-    class equals the labelled count, as total, correct and accuracy."""
+    class equals the labelled count, as total, correct and accuracy. The
+    detector runs on labelled images only."""
     with_content = ev.class_folder_images(photos, classes, "plan1", "exact", extra=("content",))
     folder_images = with_content.select("image_id", "path", "class_id")
-    counts = enhanced_counts(with_content, detector, class_column="class_id", draw=False).where(~F.col("is_error"))
     truth = ev.labelled_truth(folder_images, label_files).where(F.col("truth") > 0)
+    labelled = with_content.join(truth.select("image_id"), "image_id", "left_semi")
+    counts = enhanced_counts(labelled, detector, class_column="class_id", draw=False).where(~F.col("is_error"))
     compared = truth.join(counts.select("image_id", "n_objects"), "image_id").select(
         "image_id", "class_id", "truth", (F.col("n_objects") == F.col("truth")).alias("correct")
     )
