@@ -30,7 +30,7 @@ from tubetally.llm.words import REMEMBERED, WordHashes, sequence_hashes, split_w
 from tubetally.sources.tables import read_table
 
 #: Words in a passage, and in its anchor.
-DEPTH, ANCHOR = 13, 5
+DEPTH, ANCHOR = 13, 4
 #: Bits of an anchor's hash. Two anchors that fall together cost a look, not a wrong result.
 ANCHOR_BITS = 48
 #: An anchor in more documents than this gets the longer prefix.
