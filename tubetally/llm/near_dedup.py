@@ -3,9 +3,10 @@
 A document is its set of word shingles. One hash deals the shingles into bins
 whose smallest members form the signature; empty bins borrow from a filled one
 picked at random (optimal densification). Documents that agree on a whole band
-of bins meet in a bucket, where each is paired with the bucket's centre only, so
-pairs grow with the members and not with their square. Full sets confirm every
-pair, and documents linked over any path form a group.
+of bins meet in a bucket. There each is compared with the bucket's centre first;
+members that this leaves in different groups are then compared with each other,
+so only texts that are unlike make more pairs than members. Full sets confirm
+every pair, and documents linked over any path form a group.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from tubetally.sources.tables import read_table
 #: Sets with a similarity of 0.8 miss each other in all bands once in ten million pairs.
 BANDS, BAND_BINS = 40, 5
 BINS = BANDS * BAND_BINS
+#: Pairs per member up to which all that are left in a bucket are compared at once.
+FEW_PAIRS = 20
 _EDGES = np.array([(i << 64) // BINS for i in range(BINS)], np.uint64)
 #: For every bin the order in which it looks for a filled one.
 _ORDER = np.argsort(mix(np.arange(BINS * BINS, dtype=np.uint64)).reshape(BINS, BINS), axis=1).argsort(axis=1)
@@ -80,12 +83,53 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     )
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs ``a > b`` of each bucket's members with its centre, the smallest id."""
+def bucket_members(classes: DataFrame) -> DataFrame:
+    """``bucket, doc_id, n_shingles, centre, n`` for buckets of ``n > 1`` members; the centre is the smallest id."""
     buckets = classes.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    centres = buckets.groupBy("bucket").agg(F.min(F.struct("doc_id", "n_shingles")).alias("centre"), F.count(F.lit(1)).alias("n"))
-    pairs = buckets.join(centres.where("n > 1"), "bucket").where(F.col("doc_id") > F.col("centre.doc_id"))
-    return pairs.select(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b")).distinct()
+    centres = buckets.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count(F.lit(1)).alias("n"))
+    return buckets.join(centres.where("n > 1"), "bucket")
+
+
+def centre_pairs(members: DataFrame) -> DataFrame:
+    """Pairs ``a > b`` of each bucket's members with its centre."""
+    pair = F.greatest("doc_id", "centre").alias("a"), F.least("doc_id", "centre").alias("b")
+    return members.where("doc_id != centre").select(*pair).distinct()
+
+
+def unsettled(members: DataFrame, roots: DataFrame, seed: int) -> DataFrame:
+    """Members of the buckets that still hold several groups.
+
+    Adds ``root``, the member's group, ``most``, the bucket's largest one, and
+    ``others``, how many members are outside that. A group picked by ``seed``
+    gives the new ``centre``.
+    """
+    rooted = members.select("bucket", "doc_id", "n_shingles").join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "doc_id"))
+    groups = rooted.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("least"))
+    several = groups.groupBy("bucket").agg(
+        F.max(F.struct("size", "root")).alias("top"),
+        F.min(F.struct(F.xxhash64("root", F.lit(seed)), "root", "least")).alias("picked"),
+        F.sum("size").alias("n"),
+    )
+    several = several.where("n > top.size").select(
+        "bucket",
+        F.col("top.root").alias("most"),
+        (F.col("n") - F.col("top.size")).alias("others"),
+        F.col("picked.least").alias("centre"),
+        F.col("picked.root").alias("centre_root"),
+    )
+    return rooted.join(several, "bucket")
+
+
+def cross_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``a > b`` in a bucket that are in different groups and near enough in size to be alike."""
+    # Of two groups one at least is not the largest, whose members never meet each other here.
+    others = members.where("root != most").select(
+        "bucket", F.col("doc_id").alias("other"), F.col("root").alias("other_root"), F.col("n_shingles").alias("other_n")
+    )
+    near = 100 * F.least("n_shingles", "other_n") >= percent * F.greatest("n_shingles", "other_n")
+    met = members.join(others, "bucket").where((F.col("root") != F.col("other_root")) & near)
+    return met.select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct()
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -99,6 +143,31 @@ def confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
     return both.where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
 
+def link_groups(classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``id`` and ``root`` of the groups that alike members of any bucket form.
+
+    Members meet their bucket's centre first, which joins most copies. While that
+    at least halves what is left, buckets with several groups get new centres; then
+    every pair that is still in different groups is compared.
+    """
+    members = stored(bucket_members(classes), "bucket-members")
+    tried = stored(centre_pairs(members), "candidate-pairs")
+    roots = components(confirm(tried, docs, size, percent))
+    members, before, last = members.where("n > 2"), None, False
+    while not last:
+        members = stored(unsettled(members, roots, before or 0), "unsettled-members")
+        rows, left = members.agg(F.count(F.lit(1)), F.sum("others")).first()
+        if not rows:
+            break
+        last = left <= FEW_PAIRS * rows or (before is not None and 2 * left > before)
+        pairs = cross_pairs(members, percent) if last else centre_pairs(members.where("root != centre_root"))
+        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"), "candidate-pairs")
+        found = confirm(pairs, docs, size, percent)
+        roots = components(found.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b"))))
+        tried, before = tried.unionByName(pairs), left
+    return roots
+
+
 def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``size``-word shingles are alike.
 
@@ -112,8 +181,7 @@ def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     least = F.min(F.struct("doc_id", "n_shingles", "bands")).alias("least")
     classes = signed.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(least)
     classes = stored(classes.select("set_key", "least.*"), "shingle-classes")
-    pairs = stored(candidate_pairs(classes), "candidate-pairs")
-    roots = components(confirm(pairs, docs, size, percent))
+    roots = link_groups(classes, docs, size, percent)
     classes = classes.select("set_key", F.col("doc_id").alias("least"))
     classes = classes.join(roots, F.col("least") == F.col("id"), "left")
     classes = classes.select("set_key", F.coalesce("root", "least").alias("root"))
