@@ -3,7 +3,8 @@
 Three patterns find assignments, access key ids and hex strings. Other values
 that stand in a credential context are weighed by how many guesses a password
 cracker would need: the cheapest way to cut the value into common words, dates,
-repeats, keyboard walks and spans tried by brute force.
+repeats, keyboard walks and spans tried by brute force. The common words are those
+of the texts themselves, ranked by how many of them hold each word.
 """
 
 from __future__ import annotations
@@ -11,9 +12,11 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tubetally.llm.frames import map_slices
 from tubetally.sources.tables import read_table
@@ -48,12 +51,45 @@ RANK = {word: i + 1 for i, word in enumerate(WORDS)}
 ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz")
 STEPS = {pair for row in ROWS for a, b in zip(row, row[1:], strict=False) for pair in (a + b, b + a)}
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?")
-LONGEST_WORD = max(map(len, WORDS))
+#: Words of texts that are ranked: their length, how many at most, and how many a task counts before it passes them on.
+LONGEST_WORD, RANKED, COUNTED = 24, 100_000, 200_000
+#: Letters that no digit or sign of a longer value touches.
+PROSE_WORD = re.compile(r"(?<![^\s\"'(\[«“„‘])[^\W\d_]{3,%d}(?=[.,;:!?)\]\"'»”“’]*(?:\s|$))" % LONGEST_WORD)
 #: Letters often swapped for look-alikes.
 PLAIN = str.maketrans("@4310$57!", "aaeiosstI".lower())
 
 
-def guess_cost(value: str) -> float:
+def prose_words(text: str) -> set[str]:
+    """Lower-case words of ``text``, leaving out values that stand where a credential may."""
+    lower = text.lower()
+    if any(word in lower for word in KEYWORDS):
+        lower = CONTEXT.sub(" ", ASSIGN.sub(" ", lower))
+    return set(PROSE_WORD.findall(lower))
+
+
+def ranked_words(docs: DataFrame) -> dict[str, int]:
+    """Rank of the ``RANKED`` words that most texts hold, after the words that crackers try first.
+
+    A word that only one text holds may be a secret itself and has no rank.
+    """
+
+    def count(slices: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
+        counts: Counter[str] = Counter()
+        for part in slices:
+            for text in part["text"]:
+                counts.update(prose_words(text))
+            if len(counts) > COUNTED:
+                yield {"word": list(counts), "n": list(counts.values())}
+                counts.clear()
+        yield {"word": list(counts), "n": list(counts.values())}
+
+    counted = map_slices(docs.where("text is not null").select("text"), "word string, n long", count)
+    common = counted.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1").orderBy(F.desc("n"), "word").limit(RANKED)
+    words = dict.fromkeys([*WORDS, *(row.word for row in common.collect())])
+    return {word: i + 1 for i, word in enumerate(words)}
+
+
+def guess_cost(value: str, ranks: Mapping[str, int] = RANK) -> float:
     """Log10 of the guesses for the cheapest segmentation of ``value``.
 
     ``best[i]`` is the least cost of the first ``i`` characters. A repeat or a
@@ -78,7 +114,7 @@ def guess_cost(value: str) -> float:
         walk = walk + 1 if pair in STEPS else 1
         options += [best[end - run] + per_char + math.log10(2 * run) for run in (same, walk) if run >= 3]
         for size in range(3, min(LONGEST_WORD, end) + 1):
-            if rank := RANK.get(plain[end - size : end]) or RANK.get(lower[end - size : end]):
+            if rank := ranks.get(plain[end - size : end]) or ranks.get(lower[end - size : end]):
                 changed = value[end - size : end] != plain[end - size : end]
                 options.append(best[end - size] + math.log10(rank + 1) + (1 if changed else 0))
         for size in (4, 6, 7, 8, 10):
@@ -88,7 +124,7 @@ def guess_cost(value: str) -> float:
     return best[-1]
 
 
-def find_secrets(text: str) -> list[tuple[int, int, str]]:
+def find_secrets(text: str, ranks: Mapping[str, int] = RANK) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` in code points, ends exclusive, by start and kind."""
     spans = [(*m.span(), "access") for m in ACCESS.finditer(text) if m.end() - m.start() >= 18]
     spans += [(*m.span(), "hex") for m in HEX.finditer(text)]
@@ -98,7 +134,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
         taken = list(spans)
         for m in CONTEXT.finditer(text):
             start, end = m.span(1)
-            if all(end <= s or e <= start for s, e, _ in taken) and guess_cost(m[1]) >= MIN_GUESSES:
+            if all(end <= s or e <= start for s, e, _ in taken) and guess_cost(m[1], ranks) >= MIN_GUESSES:
                 spans.append((start, end, "guess"))
     return sorted(spans, key=lambda span: (span[0], KINDS.index(span[2])))
 
@@ -113,10 +149,11 @@ def scan(docs: DataFrame) -> DataFrame:
     ``base_sha256`` covers the three fixed patterns only. A null or empty text
     has no spans. One row per input row; other columns are ignored.
     """
+    ranks = ranked_words(docs)
 
     def rows(slices: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
         for part in slices:
-            found = [find_secrets(text or "") for text in part["text"]]
+            found = [find_secrets(text or "", ranks) for text in part["text"]]
             base = [[span for span in spans if span[2] != "guess"] for spans in found]
             counts = {f"n_{kind}": [sum(s[2] == kind for s in spans) for spans in found] for kind in KINDS}
             digests = [hashlib.sha256(listed(spans).encode()).hexdigest() for spans in base]
@@ -126,10 +163,10 @@ def scan(docs: DataFrame) -> DataFrame:
     return map_slices(docs.select("doc_id", "text"), schema, rows)
 
 
-def redact(text: str, mark: str = "[secret]") -> str:
+def redact(text: str, mark: str = "[secret]", ranks: Mapping[str, int] = RANK) -> str:
     """The text with every found span replaced by ``mark``; overlapping spans become one."""
     kept, at = [], 0
-    for start, end, _ in find_secrets(text):
+    for start, end, _ in find_secrets(text, ranks):
         if end > at:
             if start >= at:
                 kept += [text[at:start], mark]
@@ -139,10 +176,11 @@ def redact(text: str, mark: str = "[secret]") -> str:
 
 def redact_texts(docs: DataFrame) -> DataFrame:
     """``docs`` with every secret replaced in ``text``, and ``n_chars`` to match."""
+    ranks = ranked_words(docs)
 
     def rows(slices: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
         for part in slices:
-            part["text"] = [text and redact(text) for text in part["text"]]
+            part["text"] = [text and redact(text, ranks=ranks) for text in part["text"]]
             part["n_chars"] = [n if text is None else len(text) for text, n in zip(part["text"], part["n_chars"], strict=True)]
             yield part
 
