@@ -11,11 +11,13 @@ solution to the next one, and the best of all islands is kept.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import random
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from typing import TYPE_CHECKING
 
 import numpy as np
 import regex
@@ -25,8 +27,11 @@ from pyspark.sql import functions as F
 from tubetally.llm.frames import map_slices, stored
 from tubetally.sources.tables import read_table
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 SEQUENCE_TOKENS = 2048
-#: The vocabulary, in the folder that TOKENIZER_DIR names.
+#: The vocabulary, in the folder that TOKENIZER_DIR names; its tokenizer lies beside it as a JSON file.
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Token that ends every document.
 END_ID = 0
@@ -46,7 +51,8 @@ class WordCache:
 
     Its split pattern never joins a space to the character before it, so words
     with the space in front of them encode alike in every text. New words of a
-    slice are encoded in one call and told apart by their length in bytes.
+    slice are encoded in one call and told apart by their length in bytes. Texts
+    that hold one of the tokenizer's added tokens go to the tokenizer itself.
     """
 
     def __init__(self, ranks_file: str) -> None:
@@ -59,12 +65,31 @@ class WordCache:
         for token, i in ranks.items():
             self.sizes[i] = len(token)
         self.known: dict[str, bytes] = {}
+        self.tokenizer_file = os.path.splitext(ranks_file)[0] + ".json"
+        with open(self.tokenizer_file, encoding="utf-8") as file:
+            self.added = [token["content"] for token in json.load(file)["added_tokens"]]
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.tokenizer_file)
 
     def ids(self, text: str) -> np.ndarray:
+        """Ids of a text without added tokens."""
         return np.array(self.encoding.encode_ordinary(text), "<u4")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
+        special = {i for i, text in enumerate(texts) if any(token in text for token in self.added)}
+        plain = iter(self.encode_plain([text for i, text in enumerate(texts) if i not in special]))
+        return [
+            np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() if i in special else next(plain)
+            for i, text in enumerate(texts)
+        ]
+
+    def encode_plain(self, texts: list[str]) -> list[bytes]:
+        """The same for texts without added tokens."""
         words = [None if _WIDE_SPACE.search(text) else text.split(" ") for text in texts]
         words = [w and [w[0], *[" " + word for word in w[1:]]] for w in words]
         if len(self.known) > REMEMBERED:
@@ -231,7 +256,7 @@ def pack_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
     """Tokenise and pack every whole text; one row per piece.
 
     A null text counts as empty and has the end token only. ``ranks_file``
-    must be readable on every executor. Other columns are ignored.
+    and the JSON file beside it must be readable on every executor. Other columns are ignored.
     """
     return pack(stored(tokenised_pieces(docs, ranks_file), "pieces"))
 
