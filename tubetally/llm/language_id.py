@@ -140,13 +140,16 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without the texts that are in no language; a missing ``lang`` is filled in."""
+    """``docs`` without the texts that are null or have no letter; a missing ``lang`` is filled in.
+
+    It becomes ``und`` when the model knows no language.
+    """
 
     def rows(slices: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
         for part in slices:
             found = [classify(text, model)[0] for text in part["text"]]
             part["lang"] = [lang or other for lang, other in zip(part["lang"], found, strict=True)]
-            kept = [lang != UNKNOWN for lang in found]
+            kept = [text is not None and bool(LETTER.search(text)) for text in part["text"]]
             yield {name: list(compress(values, kept)) for name, values in part.items()}
 
     return map_slices(docs, docs.schema, rows)
