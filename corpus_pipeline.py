@@ -3,7 +3,8 @@
 Each stage takes the documents that the stage before it kept and returns them in
 the same columns; the last one returns token pieces with their places. The
 result of every stage is written to the shared checkpoint folder, so that a lost
-executor never costs more than the stage at hand.
+executor never costs more than the stage at hand. Documents without an id are
+never dropped as copies, since nothing tells which of them a mark is for.
 """
 
 from __future__ import annotations
@@ -24,12 +25,12 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the longest document of every group of equal texts."""
-    return docs.join(exact_dedup.mark_copies(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(exact_dedup.mark_copies(docs).where("not kept").select("doc_id"), "doc_id", "left_anti")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group that shares most of its five-word runs."""
-    return docs.join(near_dedup.group_near_copies(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(near_dedup.group_near_copies(docs).where("not kept").select("doc_id"), "doc_id", "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
