@@ -31,6 +31,17 @@ def test_main_text(html, text):
     assert page_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("wrap", ["<p>{}</p>", "<div>{}</div>"])
+def test_short_blocks_of_a_page_without_an_article(wrap):
+    blocks = ["long words " * 70 + str(i) for i in range(5)]
+    points = [f"a short point of the list {i}" for i in range(8)]
+    inner = "".join(map(wrap.format, blocks)) + "<ul>" + "".join(f"<li>{point}</li>" for point in points) + "</ul>"
+    links = "<div>" + '<a href="/">Home</a> ' * 5 + "</div>"
+    for body in (f"<div><h1>The title</h1>{inner}</div>", f"<div><h1>The title</h1></div><div>{inner}</div>"):
+        html = f"<html><body>{links}{body}<div class=footer>Imprint</div></body></html>"
+        assert page_text.main_text(html).split("\n\n") == ["The title", *blocks, *points]
+
+
 @pytest.fixture(scope="module")
 def pages(spark):
     long, other = "<p>" + "é" * 600, "<p>" + "b" * 1200

@@ -4,12 +4,14 @@ A streaming parser cuts a page into lines, one per block element, leaving out
 what its markup declares to be page furniture. Lines rich in text and poor in
 tags are content: the ratio is smoothed along the page with a Gaussian, lines
 above the page's spread form clusters, and each cluster grows to the article it
-lies in, so that titles and short paragraphs stay.
+lies in, so that titles and short paragraphs stay. On a page without articles they
+grow to the nearest common div, section or body, and main headings stay as well.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -39,6 +41,8 @@ HINTS = frozenset(
 )
 #: Elements that hold one article.
 ARTICLES = frozenset(("article", "main"))
+#: Elements that may hold a page's content when it has no article.
+SECTIONS = frozenset(("div", "section", "body"))
 #: An open element on the left ends where one of those on the right starts.
 ENDED_BY = {
     "p": BLOCKS,
@@ -54,11 +58,16 @@ SIGMA = 1.0
 
 @dataclass
 class Line:
-    """Text of one block, the tags in it, and the number of the article around it (0: none)."""
+    """Text of one block, the tags in it, and the number of the article around it (0: none).
+
+    ``sections`` numbers the div, section and body elements around it, outermost first.
+    """
 
     text: str
     tags: int
     article: int
+    sections: tuple[int, ...] = ()
+    title: bool = False
 
 
 class _Lines(HTMLParser):
@@ -67,13 +76,15 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # tag, left out, article
+        self.open: list[tuple[str, bool, int, int]] = [("", False, 0, 0)]  # tag, left out, article, section
         self.parts: list[str] = []
-        self.tags = self.articles = 0
+        self.tags = self.articles = self.sections = 0
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.lines.append(Line(text, self.tags, self.open[-1][2]))
+            sections = tuple(section for *_, section in self.open if section)
+            title = any(tag == "h1" for tag, *_ in self.open)
+            self.lines.append(Line(text, self.tags, self.open[-1][2], sections, title))
         self.parts, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -86,7 +97,7 @@ class _Lines(HTMLParser):
         if tag in VOID:
             self.parts.append(" ")
             return
-        _, out, article = self.open[-1]
+        _, out, article, _ = self.open[-1]
         if tag in ARTICLES and not article and not out:
             self.articles += 1
             article = self.articles
@@ -95,7 +106,8 @@ class _Lines(HTMLParser):
             if attrs and not out and tag not in ("html", "body"):
                 named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
                 out = not HINTS.isdisjoint(re.split(r"[^a-z0-9]+", named.lower()))
-        self.open.append((tag, out, article))
+        self.sections += tag in SECTIONS
+        self.open.append((tag, out, article, self.sections if tag in SECTIONS else 0))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -105,7 +117,7 @@ class _Lines(HTMLParser):
         elif tag in ("td", "th"):
             self.parts.append(" ")
         # An inline end tag without its start inside the block closes nothing.
-        if at and (tag in BLOCKS or not any(name in BLOCKS for name, _, _ in self.open[at + 1 :])):
+        if at and (tag in BLOCKS or not any(name in BLOCKS for name, *_ in self.open[at + 1 :])):
             del self.open[at:]
 
     def handle_data(self, data: str) -> None:
@@ -125,7 +137,11 @@ def content_lines(lines: list[Line]) -> list[Line]:
     articles = {lines[i].article for i in rich} - {0} or {line.article for line in lines} - {0}
     if articles:
         return [line for line in lines if line.article in articles]
-    return lines[rich[0] : rich[-1] + 1]
+    # An element with a single line is a paragraph, not what holds the content.
+    held = Counter(section for line in lines for section in line.sections)
+    common = set.intersection(*(set(lines[i].sections) for i in rich))
+    around = max((section for section in common if held[section] > 1), default=0)
+    return [line for line in lines if not around or around in line.sections or line.title]
 
 
 def main_text(html: str) -> str:
