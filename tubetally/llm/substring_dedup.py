@@ -1,9 +1,8 @@
 """Removing word passages that an earlier document already holds.
 
-Every passage of ``DEPTH`` words is a node at that depth in the suffix tree of
-the whole corpus, and it repeats if suffixes of several documents pass through
-it. The tree is never built as one: suffixes are split by their prefixes into
-groups that fit a task, and each group's subtree is worked out alone. Three
+A passage of ``DEPTH`` words repeats if suffixes of several documents start with
+it. No suffix tree is built: suffixes are split by their prefixes into groups that
+fit a task, and a hash table finds the passages that a group holds twice. Three
 things keep the groups and what is moved small:
 
 * Suffixes are sampled. Of the short word runs in a passage the one with the
