@@ -10,11 +10,14 @@ from compare import assert_same_rows, duckdb_result
 from conftest import data_dir
 from tubetally import jobs
 from tubetally.operators import (
+    confidence_sql,
+    confusion_sql,
     crowd_sql,
     datasets_sql,
     detections_sql,
     evaluation_sql,
     images_sql,
+    mask_metrics_sql,
     masks_sql,
     metrics_sql,
     reports_sql,
@@ -73,6 +76,9 @@ CASES = {
     "image_sizes": (jobs.image_sizes, reports_sql.IMAGE_SIZES_SQL),
     "cascade_disagreements": (jobs.cascade_disagreements, cascade_sql.CASCADE_DISAGREEMENTS_SQL),
     "detection_metrics": (jobs.detection_metrics, metrics_sql.DETECTION_METRICS_SQL),
+    "confusion_matrix": (jobs.confusion_matrix, confusion_sql.CONFUSION_MATRIX_SQL),
+    "tune_confidence": (jobs.tune_confidence, confidence_sql.TUNE_CONFIDENCE_SQL),
+    "segmentation_metrics": (jobs.segmentation_metrics, mask_metrics_sql.SEGMENTATION_METRICS_SQL),
     "reject_label_lines": (jobs.reject_label_lines, reports_sql.REJECT_LABEL_LINES_SQL),
     "rejected_annotations": (jobs.rejected_annotations, reports_sql.REJECTED_ANNOTATIONS_SQL),
     "unmatched_folders": (jobs.unmatched_folders, reports_sql.UNMATCHED_FOLDERS_SQL),

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from tubetally.functions.codecs import reply_codec
 
+from tubetally.operators import confidence as tune
+from tubetally.operators import confusion as cf
 from tubetally.operators import crowd
 from tubetally.operators import datasets as ds
 from tubetally.operators import detections as det
 from tubetally.operators import evaluation as ev
 from tubetally.operators import images as ims
 from tubetally.operators import inference as inf
+from tubetally.operators import mask_metrics as mm
 from tubetally.operators import masks as mk
 from tubetally.operators import metrics as mt
 from tubetally.operators import requests as rq
@@ -31,6 +34,7 @@ from tubetally.sources import coco
 from tubetally.sources import images as img
 from tubetally.sources import labels as lab
 from tubetally.session import scratch_path
+from tubetally.sources.size_catalogue import catalogue_path, with_catalogued_sizes
 from tubetally.sources.tables import read_table
 from tubetally.streaming import count_stream as cs
 
@@ -39,6 +43,11 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def _listed_photos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The photo listing with catalogued sizes, for jobs that look at no pixels."""
+    return with_catalogued_sizes(_t(spark, tables_dir, "photos"), catalogue_path(spark, tables_dir))
+
+
 def _boxes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return det.normalize_boxes(_t(spark, tables_dir, "detections"))
 
@@ -107,7 +116,7 @@ def resolve_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled vs detected count of the folder's class per class-folder image."""
     return ev.compare_counts(
-        _t(spark, tables_dir, "photos"),
+        _listed_photos(spark, tables_dir),
         _t(spark, tables_dir, "label_files"),
         _boxes(spark, tables_dir),
         _t(spark, tables_dir, "pipe_classes"),
@@ -192,7 +201,7 @@ def steps_per_epoch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shuffled batches of 4 per split for one epoch, seed 42."""
-    return ds.training_batches(_t(spark, tables_dir, "photos"), batch_size=4, epochs=1, seed=42)
+    return ds.training_batches(_listed_photos(spark, tables_dir), batch_size=4, epochs=1, seed=42)
 
 
 def coco_images(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,7 +253,7 @@ def prepare_tensors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _masks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mk.image_masks(_t(spark, tables_dir, "photos"), _t(spark, tables_dir, "seg_maps"), 0.4)
+    return mk.image_masks(_listed_photos(spark, tables_dir), _t(spark, tables_dir, "seg_maps"), 0.4)
 
 
 def threshold_masks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,13 +278,13 @@ def crop_to_roi(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cascade_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detector count after suppression when positive, else the blob count."""
-    return cas.cascade_counts(_t(spark, tables_dir, "photos"), _t(spark, tables_dir, "seg_maps"), _boxes(spark, tables_dir))
+    return cas.cascade_counts(_listed_photos(spark, tables_dir), _t(spark, tables_dir, "seg_maps"), _boxes(spark, tables_dir))
 
 
 def evaluate_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pipe class, the share of images whose fused count equals the label count."""
     return cas.evaluate_cascade(
-        _t(spark, tables_dir, "photos"),
+        _listed_photos(spark, tables_dir),
         _t(spark, tables_dir, "label_files"),
         _t(spark, tables_dir, "seg_maps"),
         _boxes(spark, tables_dir),
@@ -286,7 +295,7 @@ def evaluate_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evaluate_cascade_class_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As the cascade evaluation, counting only detector boxes of the folder's class."""
     return cas.evaluate_cascade(
-        _t(spark, tables_dir, "photos"),
+        _listed_photos(spark, tables_dir),
         _t(spark, tables_dir, "label_files"),
         _t(spark, tables_dir, "seg_maps"),
         _boxes(spark, tables_dir),
@@ -298,7 +307,7 @@ def evaluate_cascade_class_filtered(spark: SparkSession, tables_dir: str) -> Dat
 def rasterize_masks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """256 x 256 segmentation training masks from COCO boxes, as value runs."""
     docs = _t(spark, tables_dir, "coco_docs")
-    return mk.rasterize_masks(_t(spark, tables_dir, "photos"), coco.annotations_by_file(docs), docs, 256)
+    return mk.rasterize_masks(_listed_photos(spark, tables_dir), coco.annotations_by_file(docs), docs, 256)
 
 
 def detect_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -433,13 +442,37 @@ def prepare_mask_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_boxes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled objects of split-layout images as pixel corner boxes."""
-    return mt.label_boxes(_t(spark, tables_dir, "photos"), _t(spark, tables_dir, "label_files"))
+    return mt.label_boxes(_listed_photos(spark, tables_dir), _t(spark, tables_dir, "label_files"))
 
 
 def detection_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision, recall, AP50 and AP50-95 per detector model and pipe class."""
     return mt.detection_metrics(
-        _t(spark, tables_dir, "photos"), _t(spark, tables_dir, "label_files"), _t(spark, tables_dir, "detections")
+        _listed_photos(spark, tables_dir), _t(spark, tables_dir, "label_files"), _t(spark, tables_dir, "detections")
+    )
+
+
+def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per detector model, how often each pipe type is found as which, missed or made up."""
+    return cf.confusion_matrix(
+        _listed_photos(spark, tables_dir), _t(spark, tables_dir, "label_files"), _t(spark, tables_dir, "detections")
+    )
+
+
+def tune_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pipe type, exact counts at every confidence threshold and the best threshold."""
+    return tune.tune_confidence(
+        _listed_photos(spark, tables_dir),
+        _t(spark, tables_dir, "label_files"),
+        _t(spark, tables_dir, "detections"),
+        _t(spark, tables_dir, "pipe_classes"),
+    )
+
+
+def segmentation_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per segmenter and split, how well its masks cover the annotated pipes."""
+    return mm.segmentation_metrics(
+        _listed_photos(spark, tables_dir), _t(spark, tables_dir, "coco_docs"), _t(spark, tables_dir, "seg_maps")
     )
 
 

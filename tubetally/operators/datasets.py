@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tubetally.functions.bmp import header_columns
+from tubetally.operators.evaluation import size_source
 from tubetally.sources.images import list_images
 
 SPLITS = ("train", "valid", "test")
@@ -89,8 +90,11 @@ def training_batches(
     decodes the images itself (and drops unreadable ones there) can pass
     ``readable_only=False`` to avoid reading the bytes twice.
     """
-    listed = list_images(photos, extra=("content",) if readable_only else ()).where(F.col("mode") == "masks")
-    ok = header_columns(F.col("content")).getField("readable") if readable_only else F.lit(True)
+    source = size_source(photos) if readable_only else ()
+    listed = list_images(photos, extra=source).where(F.col("mode") == "masks")
+    ok = header_columns(F.col("content")).getField("readable") if "content" in source else F.lit(True)
+    if "width" in source:
+        ok = F.col("width").isNotNull()
     flagged = listed.select("split", "image_id", ok.alias("_ok"))
     positions = shuffled_positions(flagged, epochs, seed, n_buckets)
     return positions.where(F.col("_ok")).select(

@@ -119,12 +119,20 @@ def class_folder_images(
     return listed.withColumn("_key", key).join(lookup, "_key", "inner").drop("_key")
 
 
+def size_source(photos: DataFrame) -> tuple[str, ...]:
+    """The columns that tell an image's size: ``width, height`` of a catalogued listing, else ``content``."""
+    return ("width", "height") if "width" in photos.columns else ("content",)
+
+
 def with_size(df: DataFrame) -> DataFrame:
-    """Keep rows whose ``content`` is a readable BMP, replacing it by ``width, height``.
+    """Keep rows of readable images, with ``width, height`` in place of ``content``.
 
-    The header is parsed by JVM expressions in the same scan, so selecting
-    readable images never needs a second pass over the photos.
+    Sizes that a catalogue has filled in are used as they are. Otherwise the
+    header is parsed by JVM expressions in the same scan, so selecting readable
+    images never needs a second pass over the photos.
     """
+    if "width" in df.columns:
+        return df.where(F.col("width").isNotNull()).drop("content")
     h = header_columns(F.col("content"))
     return (
         df.withColumn("_h", h)
@@ -136,12 +144,14 @@ def with_size(df: DataFrame) -> DataFrame:
 
 
 def readable_images(photos: DataFrame) -> DataFrame:
-    """``image_id, width, height`` of photos whose bytes decode (header check in the JVM)."""
-    return (
-        photos.select("image_id", header_columns(F.col("content")).alias("_h"))
-        .where(F.col("_h.readable"))
-        .select("image_id", F.col("_h.width").alias("width"), F.col("_h.height").alias("height"))
-    )
+    """``image_id, width, height`` of readable photos, catalogued or by their headers."""
+    return with_size(photos.select("image_id", *size_source(photos)))
+
+
+def counted_images(photos: DataFrame, label_files: DataFrame, classes: DataFrame) -> DataFrame:
+    """``image_id, class_id, truth`` of readable class-folder images with labels of the folder's class."""
+    images = with_size(class_folder_images(photos, classes, "plan1", "exact", extra=size_source(photos)))
+    return labelled_truth(images, label_files).where(F.col("truth") > 0)
 
 
 def compare_counts(
@@ -158,8 +168,7 @@ def compare_counts(
     """
     from tubetally.functions.boxes import confidence_passes
 
-    images = with_size(class_folder_images(photos, classes, "plan1", "exact", extra=("content",)))
-    truth = labelled_truth(images, label_files).where(F.col("truth") > 0)
+    truth = counted_images(photos, label_files, classes)
     predicted = (
         boxes.where(confidence_passes(F.col("confidence"), min_conf))
         .groupBy("image_id", "class_id")

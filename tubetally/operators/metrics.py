@@ -23,7 +23,7 @@ from tubetally.functions.arrow import map_rows
 from tubetally.functions.prefix import running_counts
 from tubetally.session import scratch_path
 from tubetally.operators.detections import distinct_detections
-from tubetally.operators.evaluation import label_path, with_size
+from tubetally.operators.evaluation import label_path, size_source, with_size
 from tubetally.sources.images import SPLIT_ROOT, has_image_extension
 from tubetally.sources.labels import parse_label_lines
 
@@ -37,13 +37,13 @@ def split_images(
     """Readable split-layout images that have a label file: ``image_id, width, height, label_path``.
 
     Sizes come from ``sizes`` (``image_id, width, height``) when given, else
-    from the BMP headers in the same scan.
+    from ``photos``: catalogued ones, or the BMP headers in the same scan.
     """
     pattern = "^" + re.escape(split_root.rstrip("/")) + "/[^/]+/images/[^/]+$"
     selected = photos.where(F.col("path").rlike(pattern) & has_image_extension(F.col("path")))
     lp = label_path(F.col("path"), split_root).alias("label_path")
     if sizes is None:
-        listed = with_size(selected.select("image_id", lp, "content"))
+        listed = with_size(selected.select("image_id", lp, *size_source(photos)))
     else:
         listed = selected.select("image_id", lp).join(sizes.select("image_id", "width", "height"), "image_id")
     return listed.join(label_files.select(F.col("path").alias("label_path")), "label_path", "left_semi")

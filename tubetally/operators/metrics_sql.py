@@ -14,7 +14,7 @@ FROM img i JOIN ({LABEL_LINES}) l ON l.path = i.lp
 WHERE l.cx IS NOT NULL AND l.class_id BETWEEN 0 AND 6
 """
 
-_IMAGES = f"""
+SPLIT_IMAGES = f"""
 SELECT image_id FROM ({PHOTO_HEADERS})
 WHERE readable AND regexp_matches(path, '^data/pipes/[^/]+/images/[^/]+$') AND {image_ext()}
   AND {label_path()} IN (SELECT path FROM label_files)
@@ -23,11 +23,11 @@ WHERE readable AND regexp_matches(path, '^data/pipes/[^/]+/images/[^/]+$') AND {
 _PREDS = f"""
 SELECT DISTINCT model, image_id, class_id, det_id, confidence,
        cx - w / 2 AS x1, cy - h / 2 AS y1, cx + w / 2 AS x2, cy + h / 2 AS y2
-FROM detections WHERE image_id IN ({_IMAGES}) AND class_id BETWEEN 0 AND 6
+FROM detections WHERE image_id IN ({SPLIT_IMAGES}) AND class_id BETWEEN 0 AND 6
 """
 
 
-def _iou(a: str, b: str) -> str:
+def iou_sql(a: str, b: str) -> str:
     inter = (
         f"(greatest(0, least({a}.x2, {b}.x2) - greatest({a}.x1, {b}.x1))"
         f" * greatest(0, least({a}.y2, {b}.y2) - greatest({a}.y1, {b}.y1)))"
@@ -38,7 +38,7 @@ def _iou(a: str, b: str) -> str:
 
 DETECTION_METRICS_SQL = f"""
 WITH RECURSIVE p AS ({_PREDS}),
-scored AS (SELECT DISTINCT model, image_id FROM detections WHERE image_id IN ({_IMAGES})),
+scored AS (SELECT DISTINCT model, image_id FROM detections WHERE image_id IN ({SPLIT_IMAGES})),
 mt AS (SELECT s.model, t.* FROM ({LABEL_BOXES_SQL}) t JOIN scored s USING (image_id)),
 n_truth AS (SELECT model, class_id, count(*) AS n_truth FROM mt GROUP BY 1, 2),
 d AS (SELECT *, row_number() OVER (PARTITION BY model, image_id, class_id ORDER BY confidence DESC, det_id) AS rk FROM p),
@@ -53,10 +53,10 @@ walk(model, image_id, class_id, t_pct, rk, used, det_id, confidence, tp) AS (
   FROM walk w
   JOIN d ON d.model = w.model AND d.image_id = w.image_id AND d.class_id = w.class_id AND d.rk = w.rk + 1,
   LATERAL (
-    SELECT max({{'iou': {_iou('d', 'mt')}, 'neg': -mt.line_no, 'line': mt.line_no}}) AS best
+    SELECT max({{'iou': {iou_sql('d', 'mt')}, 'neg': -mt.line_no, 'line': mt.line_no}}) AS best
     FROM mt
     WHERE mt.model = w.model AND mt.image_id = w.image_id AND mt.class_id = w.class_id
-      AND NOT list_contains(w.used, mt.line_no) AND {_iou('d', 'mt')} >= w.t_pct / 100.0
+      AND NOT list_contains(w.used, mt.line_no) AND {iou_sql('d', 'mt')} >= w.t_pct / 100.0
   ) b
 ),
 flags AS (SELECT model, class_id, t_pct, det_id, confidence, tp FROM walk WHERE rk > 0),

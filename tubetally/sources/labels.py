@@ -28,7 +28,7 @@ def _lines(label_files: DataFrame) -> DataFrame:
 
 
 # A decimal number: a cast alone would also take nan, inf and 0.5f.
-_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def parse_label_lines(label_files: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def parse_label_lines(label_files: DataFrame) -> DataFrame:
     lines = _lines(label_files)
     first = F.get(F.col("tokens"), 0)
     tokens = [F.get(F.col("tokens"), i) for i in range(1, 5)]
-    coords = [F.when(token.rlike(_DECIMAL), token.try_cast("double")) for token in tokens]
+    coords = [F.when(token.rlike(DECIMAL), token.try_cast("double")) for token in tokens]
     complete = (F.size("tokens") >= 5) & F.coalesce(
         coords[0].isNotNull() & coords[1].isNotNull() & coords[2].isNotNull() & coords[3].isNotNull(),
         F.lit(False),
