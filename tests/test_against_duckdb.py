@@ -22,6 +22,7 @@ from tubetally.operators import (
     metrics_sql,
     reports_sql,
     requests_sql,
+    result_files_sql,
     suppression_sql,
     training_sql,
 )
@@ -79,6 +80,8 @@ CASES = {
     "confusion_matrix": (jobs.confusion_matrix, confusion_sql.CONFUSION_MATRIX_SQL),
     "tune_confidence": (jobs.tune_confidence, confidence_sql.TUNE_CONFIDENCE_SQL),
     "segmentation_metrics": (jobs.segmentation_metrics, mask_metrics_sql.SEGMENTATION_METRICS_SQL),
+    "import_training_results": (jobs.import_training_results, result_files_sql.IMPORT_TRAINING_RESULTS_SQL),
+    "rejected_result_lines": (jobs.rejected_result_lines, result_files_sql.REJECTED_RESULT_LINES_SQL),
     "reject_label_lines": (jobs.reject_label_lines, reports_sql.REJECT_LABEL_LINES_SQL),
     "rejected_annotations": (jobs.rejected_annotations, reports_sql.REJECTED_ANNOTATIONS_SQL),
     "unmatched_folders": (jobs.unmatched_folders, reports_sql.UNMATCHED_FOLDERS_SQL),

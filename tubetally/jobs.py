@@ -24,6 +24,7 @@ from tubetally.operators import mask_metrics as mm
 from tubetally.operators import masks as mk
 from tubetally.operators import metrics as mt
 from tubetally.operators import requests as rq
+from tubetally.operators import result_files as rf
 from tubetally.operators import suppression as sup
 from tubetally.operators import training as tr
 from tubetally.plans import cascade as cas
@@ -191,6 +192,18 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tr.run_summary(_t(spark, tables_dir, "train_logs"))
 
 
+def import_training_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trainers' own result files of many runs as one log table; lines that don't fit are set aside in a table."""
+    files = _t(spark, tables_dir, "result_files")
+    rf.rejected_result_lines(files).write.parquet(scratch_path(spark, "rejected-result-lines"))
+    return rf.import_training_results(files)
+
+
+def rejected_result_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of trainers' result files that the import leaves out, with path and line number."""
+    return rf.rejected_result_lines(_t(spark, tables_dir, "result_files"))
+
+
 # ---- datasets and COCO ------------------------------------------------------------
 
 

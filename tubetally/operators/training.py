@@ -41,24 +41,6 @@ CSV_HEADER = [
 ]
 
 
-def read_trainer_logs(spark: SparkSession, path: str) -> DataFrame:
-    """Load trainers' own ``results.csv`` files, one folder per run, as training logs.
-
-    ``path`` may be a file, a folder or a glob. Columns are taken in the
-    trainer's order: epoch, time, then ``SERIES``. The run is named after the
-    file's folder, and ``logged_at`` is when the file was last written. A line
-    without an epoch number is skipped.
-    """
-    schema = "epoch int, time double, " + ", ".join(f"{name} double" for name in SERIES)
-    lines = spark.read.schema(schema).option("recursiveFileLookup", True).csv(
-        path, header=True, enforceSchema=True, ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True
-    )
-    folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
-    folder = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
-    written = F.col("_metadata.file_modification_time")
-    return lines.select(folder.alias("run_id"), "epoch", written.alias("logged_at"), "time", *SERIES).where("epoch is not null")
-
-
 def latest_epochs(logs: DataFrame) -> DataFrame:
     """One row per (run, epoch): the entry logged last (then the larger time)."""
     cols = ["time", *SERIES]

@@ -14,6 +14,7 @@ WORKLOAD_TABLES = (
     "seg_maps",
     "pipe_requests",
     "train_logs",
+    "result_files",
 )
 
 
