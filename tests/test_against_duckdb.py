@@ -73,6 +73,7 @@ CASES = {
     "reject_requests": (jobs.reject_requests, requests_sql.REJECT_REQUESTS_SQL),
     "decode_payloads": (jobs.decode_payloads, requests_sql.DECODE_PAYLOADS_SQL),
     "decode_request_images": (jobs.decode_request_images, requests_sql.DECODE_REQUEST_IMAGES_SQL),
+    "device_health_stream": (jobs.device_health_stream, requests_sql.DEVICE_HEALTH_SQL),
     "label_boxes": (jobs.label_boxes, metrics_sql.LABEL_BOXES_SQL),
     "image_sizes": (jobs.image_sizes, reports_sql.IMAGE_SIZES_SQL),
     "cascade_disagreements": (jobs.cascade_disagreements, cascade_sql.CASCADE_DISAGREEMENTS_SQL),

@@ -26,6 +26,16 @@ def test_box_jobs_never_read_image_bytes(spark):
         assert "content" not in plan.split("ReadSchema")[-1].split("\n")[0]
 
 
+def test_mask_and_accuracy_jobs_take_sizes_from_the_catalogue(spark):
+    for name in (
+        "compare_counts", "class_accuracy", "model_accuracy", "tune_confidence", "confusion_matrix", "label_boxes",
+        "training_batches", "rasterize_masks", "threshold_masks", "mask_roi", "count_blobs", "segmentation_metrics",
+        "cascade_counts", "cascade_disagreements", "evaluate_cascade", "evaluate_cascade_class_filtered",
+    ):
+        plan = plan_of(getattr(jobs, name)(spark, data_dir("sf0.001")))
+        assert "content" not in plan, name
+
+
 def test_fused_pipelines_cross_into_python_once(spark):
     for name in (
         "count_cascade",
@@ -51,7 +61,7 @@ def test_suppression_adds_no_shuffle_after_dedupe(spark):
 
 
 # Jobs that write an intermediate table while their plan is built.
-MATERIALIZING = {"count_stream", "enhance_dataset", "detection_metrics"}
+MATERIALIZING = {"count_stream", "device_health_stream", "enhance_dataset", "detection_metrics"}
 
 
 def _job_names():

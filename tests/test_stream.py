@@ -4,12 +4,15 @@ import os
 import re
 import tempfile
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from tubetally import jobs
 from tubetally.operators.inference import default_detector
 from tubetally.streaming import count_stream as cs
+from tubetally.streaming import deliveries
+from tubetally.streaming import device_health as dh
 
 KEY = ["kafka_partition", "kafka_offset"]
 
@@ -54,3 +57,37 @@ def test_restart_resumes_without_losing_or_repeating_replies(spark):
     assert first < replies.count()
     assert sorted(replies.select(*KEY, "status").collect()) == sorted(whole.select(*KEY, "status").collect())
     assert replies.groupBy(*KEY).count().where(F.col("count") > 1).count() == 0
+
+
+def test_device_health_survives_restarts_and_repeated_deliveries(spark):
+    requests = spark.read.parquet(os.path.join(data_dir("sf0.001"), "pipe_requests.parquet"))
+    landing, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="health-")
+
+    def run():
+        source = cs.read_requests_files(spark, landing, max_files=1)
+        dh.start_health_sink(dh.health_increments(source), f"{work}/out", f"{work}/ckpt", available_now=True).awaitTermination()
+
+    # Later files deliver part of the earlier ones again.
+    requests.where("kafka_offset % 3 = 0").coalesce(1).write.parquet(f"{landing}/part=a")
+    run()
+    requests.where("kafka_offset % 3 < 2").repartition(2).write.parquet(f"{landing}/part=b")
+    run()
+    run()
+    requests.coalesce(1).write.parquet(f"{landing}/part=c")
+    run()
+    whole = jobs.device_health_stream(spark, data_dir("sf0.001"))
+    assert sorted(dh.device_health(spark, f"{work}/out").collect()) == sorted(whole.collect())
+
+
+def test_offsets_are_remembered_as_few_intervals():
+    rng = np.random.default_rng(2)
+    starts, ends, seen = np.zeros(0, np.int64), np.zeros(0, np.int64), set()
+    for _ in range(200):
+        offsets = rng.integers(0, 300, rng.integers(1, 20))
+        new = deliveries.unseen(offsets, starts, ends)
+        assert set(offsets[new]) == set(offsets) - seen and new.sum() == len(set(offsets) - seen)
+        if new.any():
+            starts, ends = deliveries.with_offsets(offsets[new], starts, ends)
+        seen |= set(offsets.tolist())
+        assert {i for a, b in zip(starts, ends, strict=True) for i in range(a, b)} == seen
+        assert (starts[1:] > ends[:-1]).all()

@@ -7,8 +7,11 @@ returns a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tubetally.functions.codecs import reply_codec
 
@@ -38,6 +41,7 @@ from tubetally.session import scratch_path
 from tubetally.sources.size_catalogue import catalogue_path, with_catalogued_sizes
 from tubetally.sources.tables import read_table
 from tubetally.streaming import count_stream as cs
+from tubetally.streaming import device_health as dh
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -366,32 +370,52 @@ def count_requests_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.count_requests_batch(_t(spark, tables_dir, "pipe_requests"), inf.default_detector())
 
 
-def count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the streaming counter over the landed requests until caught up; return its replies.
+def _caught_up(spark: SparkSession, tables_dir: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    """Run a stream over the landed requests until it has read all of them.
 
-    The stream reads the request table as a file stream, writes replies to a
-    parquet sink with its checkpoint in the session's checkpoint folder, and
-    the sink is read back.
+    A new streaming query fixes its state partitioning at start, so that is sized to the cluster.
     """
-    base = scratch_path(spark, "count-stream")
     # A pattern that matches just this name: Spark then takes one file as well as a folder of files.
-    stream = cs.read_requests_files(spark, f"{tables_dir.rstrip('/')}/pipe_requests.parque[t]")
-    replies = cs.count_stream(stream, inf.default_detector())
-    # A new streaming query fixes its state partitioning at start; size it to the cluster.
+    requests = cs.read_requests_files(spark, f"{tables_dir.rstrip('/')}/pipe_requests.parque[t]")
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
     try:
-        query = cs.start_reply_sink(
-            replies.drop("value"), checkpoint=f"{base}/checkpoint", path=f"{base}/replies", available_now=True
-        )
+        query = start(requests)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
+
+
+def count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the streaming counter over the landed requests until caught up; return its replies.
+
+    The stream reads the request table as a file stream, writes replies to a
+    parquet sink with its checkpoint in the session's checkpoint folder, and
+    the sink is read back.
+    """
+    base = scratch_path(spark, "count-stream")
+
+    def start(requests: DataFrame) -> StreamingQuery:
+        replies = cs.count_stream(requests, inf.default_detector()).drop("value")
+        return cs.start_reply_sink(replies, checkpoint=f"{base}/checkpoint", path=f"{base}/replies", available_now=True)
+
+    _caught_up(spark, tables_dir, start)
     return spark.read.parquet(f"{base}/replies").select(
         "kafka_partition", "kafka_offset", "msg_key", "status", "total_pipe", "error_message", "processed_time", "out_image"
     )
 
 
+def device_health_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow the landed requests as a stream; per camera and day, messages with and without a usable image."""
+    base = scratch_path(spark, "device-health")
+
+    def start(requests: DataFrame) -> StreamingQuery:
+        return dh.start_health_sink(dh.health_increments(requests), f"{base}/counts", f"{base}/checkpoint", available_now=True)
+
+    _caught_up(spark, tables_dir, start)
+    return dh.device_health(spark, f"{base}/counts")
+
+
 # ---- enhanced counting, annotation and training data ------------------------------------------
 
 

@@ -64,14 +64,18 @@ def classify(requests: DataFrame) -> DataFrame:
     return staged.withColumn("reason", reason)
 
 
+def image_field(doc: Column) -> Column:
+    """The ``image`` text of a parsed message, null unless it is a JSON string."""
+    field = F.variant_get(doc, "$.image", "variant")
+    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(doc, "$.image", "string"))
+
+
 def parse_requests(requests: DataFrame, dedupe: bool = True) -> DataFrame:
     """Accepted messages with their image field (null unless it is a JSON string).
 
     ``dedupe`` drops landed copies of a (partition, offset); a source that never
     repeats an offset (a Kafka subscription) can skip it.
     """
-    field = F.variant_get(F.col("_doc"), "$.image", "variant")
-    image = F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(F.col("_doc"), "$.image", "string"))
     source = distinct_messages(requests) if dedupe else requests
     return (
         classify(source)
@@ -81,7 +85,7 @@ def parse_requests(requests: DataFrame, dedupe: bool = True) -> DataFrame:
             "kafka_offset",
             F.make_valid_utf8(F.col("msg_key").cast("string")).alias("msg_key"),
             "msg_time",
-            image.alias("image"),
+            image_field(F.col("_doc")).alias("image"),
         )
     )
 

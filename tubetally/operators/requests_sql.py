@@ -68,3 +68,15 @@ SELECT p.kafka_partition, p.kafka_offset,
        NOT coalesce(d.readable, false) AS is_error
 FROM p LEFT JOIN d USING (kafka_partition, kafka_offset) LEFT JOIN px USING (kafka_partition, kafka_offset)
 """
+
+DEVICE_HEALTH_SQL = f"""
+WITH m AS (
+  SELECT DISTINCT kafka_partition, kafka_offset, coalesce(TRY(decode(msg_key)), '') AS device, msg_time::DATE AS day FROM pipe_requests
+),
+r AS (SELECT kafka_partition, kafka_offset, true AS rejected FROM ({REJECT_REQUESTS_SQL})),
+d AS (SELECT kafka_partition, kafka_offset, is_error FROM ({DECODE_REQUEST_IMAGES_SQL}))
+SELECT device, day, count(*) AS n_messages, count(*) FILTER (WHERE rejected) AS n_rejected,
+       count(*) FILTER (WHERE is_error) AS n_unreadable, count(*) FILTER (WHERE NOT is_error) AS n_images
+FROM m LEFT JOIN r USING (kafka_partition, kafka_offset) LEFT JOIN d USING (kafka_partition, kafka_offset)
+GROUP BY 1, 2
+"""

@@ -4,7 +4,7 @@ Requests arrive on a topic as ``{"image": "<base64>"}``; every accepted
 message gets one JSON reply on the reply topic, keyed by the request key:
 ``{"status": "success", "processed_time", "total_pipe", "out_image"}`` or
 ``{"status": "error", "processed_time", "error_message"}``. The query is a
-stateless append pipeline apart from de-duplicating (partition, offset) pairs,
+stateless append pipeline apart from remembering which offsets were answered,
 with its progress in a checkpoint folder, so a restart resumes where it
 stopped. Malformed messages are dropped from the reply path (and can be
 written to a quarantine sink with :func:`quarantine_stream`); they never fail
@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tubetally.functions.codecs import reply_codec as default_reply_codec
 from tubetally.operators.requests import classify, parse_requests
 from tubetally.plans.replies import accepted_payloads, count_replies
+from tubetally.streaming.deliveries import first_deliveries
 
 REQUEST_SCHEMA = (
     "topic string, kafka_partition int, kafka_offset long, msg_time timestamp, msg_key binary, msg_value binary"
@@ -60,12 +61,13 @@ def count_stream(requests: DataFrame, detector=None, codec=None, reply_codec=Non
     """Streaming replies with processed time, the re-encoded image and the JSON value.
 
     With ``dedupe`` (the default) landed copies of a message are answered once;
-    the state holds one small key per message. A Kafka subscription never
-    delivers an offset twice, so ``dedupe=False`` keeps that query stateless.
+    the state holds a few intervals of offsets per partition. A Kafka subscription
+    never delivers an offset twice, so ``dedupe=False`` keeps that query stateless.
     """
-    replies = count_replies(
-        accepted_payloads(parse_requests(requests, dedupe)), detector, codec, reply_codec or default_reply_codec()
-    )
+    payloads = accepted_payloads(parse_requests(requests, dedupe=False))
+    if dedupe:
+        payloads = first_deliveries(payloads)
+    replies = count_replies(payloads, detector, codec, reply_codec or default_reply_codec())
     processed = F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss")
     out = replies.withColumn("processed_time", processed)
     value = F.to_json(F.struct("status", "processed_time", "total_pipe", "out_image", "error_message"))
