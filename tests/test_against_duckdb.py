@@ -26,7 +26,7 @@ from tubetally.operators import (
     suppression_sql,
     training_sql,
 )
-from tubetally.plans import cascade_sql
+from tubetally.plans import cascade_sql, training_folders_sql
 from tubetally.sources import coco_sql, sources_sql
 from tubetally.sources.tables import WORKLOAD_TABLES
 
@@ -74,6 +74,7 @@ CASES = {
     "decode_payloads": (jobs.decode_payloads, requests_sql.DECODE_PAYLOADS_SQL),
     "decode_request_images": (jobs.decode_request_images, requests_sql.DECODE_REQUEST_IMAGES_SQL),
     "device_health_stream": (jobs.device_health_stream, requests_sql.DEVICE_HEALTH_SQL),
+    "export_training_dataset": (jobs.export_training_dataset, training_folders_sql.EXPORT_TRAINING_DATASET_SQL),
     "label_boxes": (jobs.label_boxes, metrics_sql.LABEL_BOXES_SQL),
     "image_sizes": (jobs.image_sizes, reports_sql.IMAGE_SIZES_SQL),
     "cascade_disagreements": (jobs.cascade_disagreements, cascade_sql.CASCADE_DISAGREEMENTS_SQL),

@@ -33,6 +33,7 @@ from tubetally.operators import training as tr
 from tubetally.plans import cascade as cas
 from tubetally.plans import enhanced as enh
 from tubetally.plans import training_data as td
+from tubetally.plans import training_folders as tf
 from tubetally.plans import replies as rp
 from tubetally.sources import coco
 from tubetally.sources import images as img
@@ -451,6 +452,19 @@ def enhance_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def export_training_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the split dataset as a trainer's folders of images and labels; return what went where.
+
+    Images without a label file are also listed in a table of their own.
+    """
+    out = scratch_path(spark, "training-dataset")
+    labels, classes = _t(spark, tables_dir, "label_files"), _t(spark, tables_dir, "pipe_classes")
+    dataset = tf.training_dataset(_listed_photos(spark, tables_dir), labels)
+    tf.write_training_folders(_t(spark, tables_dir, "photos"), dataset, classes, out)
+    dataset.where("label_path is null").select("image_id", "image_path").write.parquet(scratch_path(spark, "unlabelled-images"))
+    return dataset
+
+
 def annotate_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept detections (>= 0.34) drawn as green boxes with captions onto each photo, encoded.
 

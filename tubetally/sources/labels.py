@@ -37,6 +37,11 @@ def parse_label_lines(label_files: DataFrame) -> DataFrame:
     Columns: ``path, line_no int, class_id int, cx, cy, w, h`` (doubles, all
     null unless the line has at least five tokens and tokens 2-5 all parse).
     """
+    return label_lines(label_files).drop("tokens")
+
+
+def label_lines(label_files: DataFrame) -> DataFrame:
+    """The same with the line's ``tokens`` as they were written."""
     lines = _lines(label_files)
     first = F.get(F.col("tokens"), 0)
     tokens = [F.get(F.col("tokens"), i) for i in range(1, 5)]
@@ -50,6 +55,7 @@ def parse_label_lines(label_files: DataFrame) -> DataFrame:
         "line_no",
         first.try_cast("int").alias("class_id"),
         *[F.when(complete, c).alias(n) for c, n in zip(coords, ["cx", "cy", "w", "h"])],
+        "tokens",
     )
 
 
