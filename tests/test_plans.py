@@ -61,7 +61,7 @@ def test_suppression_adds_no_shuffle_after_dedupe(spark):
 
 
 # Jobs that write an intermediate table while their plan is built.
-MATERIALIZING = {"count_stream", "device_health_stream", "export_training_dataset", "import_training_results", "enhance_dataset", "detection_metrics"}
+MATERIALIZING = {"count_stream", "device_health_stream", "export_training_dataset", "import_training_results", "train_segmenter", "train_detector", "enhance_dataset", "detection_metrics"}
 
 
 def _job_names():

@@ -19,15 +19,18 @@ from tubetally.operators import confidence as tune
 from tubetally.operators import confusion as cf
 from tubetally.operators import crowd
 from tubetally.operators import datasets as ds
+from tubetally.operators import detector_training as dt
 from tubetally.operators import detections as det
 from tubetally.operators import evaluation as ev
 from tubetally.operators import images as ims
 from tubetally.operators import inference as inf
+from tubetally.operators import learning as ln
 from tubetally.operators import mask_metrics as mm
 from tubetally.operators import masks as mk
 from tubetally.operators import metrics as mt
 from tubetally.operators import requests as rq
 from tubetally.operators import result_files as rf
+from tubetally.operators import segmenter_training as st
 from tubetally.operators import suppression as sup
 from tubetally.operators import training as tr
 from tubetally.plans import cascade as cas
@@ -38,8 +41,8 @@ from tubetally.plans import replies as rp
 from tubetally.sources import coco
 from tubetally.sources import images as img
 from tubetally.sources import labels as lab
-from tubetally.session import scratch_path
-from tubetally.sources.size_catalogue import catalogue_path, with_catalogued_sizes
+from tubetally.session import kept_path, scratch_path
+from tubetally.sources.size_catalogue import with_catalogued_sizes
 from tubetally.sources.tables import read_table
 from tubetally.streaming import count_stream as cs
 from tubetally.streaming import device_health as dh
@@ -51,7 +54,7 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def _listed_photos(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The photo listing with catalogued sizes, for jobs that look at no pixels."""
-    return with_catalogued_sizes(_t(spark, tables_dir, "photos"), catalogue_path(spark, tables_dir))
+    return with_catalogued_sizes(_t(spark, tables_dir, "photos"), kept_path(spark, "image-sizes", tables_dir))
 
 
 def _boxes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -527,6 +530,32 @@ def segmentation_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# ---- training ----------------------------------------------------------------------------------
+
+
+def train_segmenter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the pixel segmenter on annotated photos; keep its best weights and return the log of its epochs."""
+    segmenter, log = st.train_segmenter(_t(spark, tables_dir, "photos"), _t(spark, tables_dir, "coco_docs"))
+    ln.save_network(spark, segmenter.network, kept_path(spark, "segmenter", tables_dir))
+    return ln.log_rows(spark, log)
+
+
+def train_detector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the detector that tells pipe types apart; keep its best weights and return the log of its epochs."""
+    detector, log = dt.train_detector(_t(spark, tables_dir, "typed_photos"), _t(spark, tables_dir, "typed_labels"))
+    ln.save_network(spark, detector.network, kept_path(spark, "detector", tables_dir))
+    return ln.log_rows(spark, log)
+
+
+def enhanced_counts_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per image and pipe type, what the trained detector counts with and without edge enhancement."""
+    path = kept_path(spark, "detector", tables_dir)
+    if (network := ln.latest_network(spark, path)) is None:
+        train_detector(spark, tables_dir)
+        network = ln.latest_network(spark, path)
+    return enh.enhanced_counts_by_class(_t(spark, tables_dir, "photos"), dt.RingDetector(network))
+
+
 # ---- quarantine and reports ------------------------------------------------------------------------
 
 

@@ -22,6 +22,9 @@ from tubetally.operators import evaluation as ev
 from tubetally.operators.inference import default_detector
 from tubetally.sources.images import file_name, has_image_extension, list_images
 
+#: Pipe types that detectors tell apart; their ids start at 0.
+N_CLASSES = 7
+
 ENHANCED_SCHEMA = (
     "image_id long, path string, is_error boolean, n_objects long, "
     "boxes array<struct<n int, class_id int, confidence float, x1 int, y1 int, x2 int, y2 int, caption string>>, "
@@ -93,6 +96,28 @@ def count_enhanced(photos: DataFrame, detector=None, expected_class: int | None
     return enhanced_counts(images, detector, **kw)
 
 
+def enhanced_counts_by_class(photos: DataFrame, detector, min_conf: float = 0.34, codec=None) -> DataFrame:
+    """Per image file and pipe class, what a detector counts in the photo and in the photo with its edges painted over.
+
+    Both are counted in one pass over the photo. Unreadable photos count 0.
+    """
+    codec = codec or default_codec()
+
+    def per_row(row):
+        counts = np.zeros((2, N_CLASSES), np.int64)
+        pixels = codec.decode(row["content"])
+        if pixels is not None:
+            for found, image in zip(counts, (px.overlay_edges(pixels, px.edge_map(pixels)), pixels), strict=True):
+                for *_, confidence, class_id in detector.predict(image):
+                    if np.float32(confidence) >= np.float32(min_conf) and 0 <= class_id < N_CLASSES:
+                        found[class_id] += 1
+        for class_id, (enhanced, plain) in enumerate(counts.T.tolist()):
+            yield {"image_id": row["image_id"], "class_id": class_id, "n_enhanced": enhanced, "n_plain": plain}
+
+    images = spread(photos.where(has_image_extension(F.col("path"))).select("image_id", "content"))
+    return map_rows(images, per_row, "image_id long, class_id int, n_enhanced long, n_plain long")
+
+
 def evaluate_enhanced(photos: DataFrame, label_files: DataFrame, classes: DataFrame, detector=None) -> DataFrame:
     """Per pipe class: class-folder images whose enhanced count of the folder's
     class equals the labelled count, as total, correct and accuracy. The

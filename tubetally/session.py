@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -75,6 +76,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{folder}/data"
 
 
+def kept_path(spark: SparkSession, name: str, source: str) -> str:
+    """Where a table that outlives the session is kept for one source, below the checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(folder)
+
+
 _SHIPPED: set = set()
 
 

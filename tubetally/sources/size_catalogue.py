@@ -8,27 +8,19 @@ entry; the old one is never matched again.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tubetally.functions.bmp import header_columns
-from tubetally.session import checkpoint_dir
+from tubetally.session import folder_exists
 
 KEYS = ["image_id", "path", "length", "modification_time"]
 SCHEMA = "image_id long, path string, length long, modification_time timestamp, width int, height int"
 
 
-def catalogue_path(spark: SparkSession, source: str) -> str:
-    """Where the catalogue of one photo table is kept, below the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/image-sizes-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
-
-
 def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
     """All entries; ``width`` and ``height`` are null for files that are no readable image."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if not folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(folder):
+    if not folder_exists(spark, path):
         return spark.createDataFrame([], SCHEMA)
     # Two sessions that refresh at once may both add an entry.
     return spark.read.schema(SCHEMA).parquet(path).dropDuplicates(KEYS)

@@ -15,6 +15,8 @@ WORKLOAD_TABLES = (
     "pipe_requests",
     "train_logs",
     "result_files",
+    "typed_photos",
+    "typed_labels",
 )
 
 
