@@ -79,6 +79,7 @@ CASES = {
     "image_sizes": (jobs.image_sizes, reports_sql.IMAGE_SIZES_SQL),
     "cascade_disagreements": (jobs.cascade_disagreements, cascade_sql.CASCADE_DISAGREEMENTS_SQL),
     "detection_metrics": (jobs.detection_metrics, metrics_sql.DETECTION_METRICS_SQL),
+    "compare_plans": (jobs.compare_plans, cascade_sql.COMPARE_PLANS_SQL),
     "confusion_matrix": (jobs.confusion_matrix, confusion_sql.CONFUSION_MATRIX_SQL),
     "tune_confidence": (jobs.tune_confidence, confidence_sql.TUNE_CONFIDENCE_SQL),
     "segmentation_metrics": (jobs.segmentation_metrics, mask_metrics_sql.SEGMENTATION_METRICS_SQL),

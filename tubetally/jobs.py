@@ -302,6 +302,16 @@ def cascade_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cas.cascade_counts(_listed_photos(spark, tables_dir), _t(spark, tables_dir, "seg_maps"), _boxes(spark, tables_dir))
 
 
+def compare_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pipe type, how often plain detection and the cascade are right on the same labelled images."""
+    return cas.compare_plans(
+        compare_counts(spark, tables_dir),
+        cascade_counts(spark, tables_dir),
+        _t(spark, tables_dir, "photos"),
+        _t(spark, tables_dir, "pipe_classes"),
+    )
+
+
 def evaluate_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pipe class, the share of images whose fused count equals the label count."""
     return cas.evaluate_cascade(
@@ -536,14 +546,14 @@ def segmentation_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_segmenter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the pixel segmenter on annotated photos; keep its best weights and return the log of its epochs."""
     segmenter, log = st.train_segmenter(_t(spark, tables_dir, "photos"), _t(spark, tables_dir, "coco_docs"))
-    ln.save_network(spark, segmenter.network, kept_path(spark, "segmenter", tables_dir))
+    ln.save_network(spark, segmenter and segmenter.network, kept_path(spark, "segmenter", tables_dir))
     return ln.log_rows(spark, log)
 
 
 def train_detector(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the detector that tells pipe types apart; keep its best weights and return the log of its epochs."""
     detector, log = dt.train_detector(_t(spark, tables_dir, "typed_photos"), _t(spark, tables_dir, "typed_labels"))
-    ln.save_network(spark, detector.network, kept_path(spark, "detector", tables_dir))
+    ln.save_network(spark, detector and detector.network, kept_path(spark, "detector", tables_dir))
     return ln.log_rows(spark, log)
 
 
@@ -553,7 +563,9 @@ def enhanced_counts_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     if (network := ln.latest_network(spark, path)) is None:
         train_detector(spark, tables_dir)
         network = ln.latest_network(spark, path)
-    return enh.enhanced_counts_by_class(_t(spark, tables_dir, "photos"), dt.RingDetector(network))
+    return enh.enhanced_counts_by_class(
+        _t(spark, tables_dir, "photos"), dt.RingDetector(network) if network else inf.default_detector()
+    )
 
 
 # ---- quarantine and reports ------------------------------------------------------------------------

@@ -113,11 +113,14 @@ def labelled_proposals(photos: DataFrame, label_files: DataFrame, codec=None) ->
     return map_rows(spread(joined), per_row, "split string, features array<double>, label int")
 
 
-def train_detector(photos: DataFrame, label_files: DataFrame, epochs: int = 5, seed: int = 0) -> tuple[RingDetector, list[Epoch]]:
-    """Learn from the train split; keep the weights with the lowest loss on the valid split."""
+def train_detector(photos: DataFrame, label_files: DataFrame, epochs: int = 5, seed: int = 0) -> tuple[RingDetector | None, list[Epoch]]:
+    """Learn from the train split; keep the weights with the lowest loss on the valid split.
+
+    There is no model if the train split has nothing to learn from.
+    """
     path = scratch_path(photos.sparkSession, "labelled-proposals")
     labelled_proposals(photos, label_files).write.parquet(path)
     rows = photos.sparkSession.read.parquet(path)
     train, valid = (rows.where(rows["split"] == split) for split in ("train", "valid"))
     network, log = fit_network(train, valid, hidden=[24], classes=BACKGROUND + 1, background=BACKGROUND, epochs=epochs, steps=25, seed=seed)
-    return RingDetector(network), log
+    return network and RingDetector(network), log

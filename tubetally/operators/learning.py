@@ -60,17 +60,18 @@ def _share(part: Column, of: Column) -> Column:
 
 def fit_network(
     train: DataFrame, valid: DataFrame, hidden: list[int], classes: int, background: int, epochs: int = 5, steps: int = 12, seed: int = 0
-) -> tuple[Network, list[Epoch]]:
+) -> tuple[Network | None, list[Epoch]]:
     """Fit on ``features array<double>, label int`` rows; return the best network and its log.
 
     Each epoch goes on for ``steps`` steps from the weights of the one before. The
-    epoch with the lowest loss on ``valid`` is kept. Gradients are summed over
+    epoch with the lowest loss on ``valid`` is kept. Without rows to learn from
+    there is no network and no epoch. Gradients are summed over
     the cluster; only weights and losses reach the driver.
     """
     train, valid = (rows.select(array_to_vector("features").alias("features"), F.col("label").cast("double").alias("label")) for rows in (train, valid))
     first = train.first()
     if first is None:
-        raise ValueError("there are no rows to learn from")
+        return None, []
     layers = [len(first.features), *hidden, classes]
     fitter = MultilayerPerceptronClassifier(layers=layers, maxIter=steps, seed=seed, tol=1e-9, blockSize=512)
     chance = F.greatest(F.get(vector_to_array("probability"), F.col("label").cast("int")), F.lit(1e-12))
@@ -97,8 +98,10 @@ def log_rows(spark: SparkSession, log: list[Epoch]) -> DataFrame:
     return spark.createDataFrame([tuple(asdict(epoch).values()) for epoch in log], LOG)
 
 
-def save_network(spark: SparkSession, network: Network, path: str) -> None:
-    """Add a network to the ones kept at ``path``."""
+def save_network(spark: SparkSession, network: Network | None, path: str) -> None:
+    """Add a network, if there is one, to those kept at ``path``."""
+    if network is None:
+        return
     row = spark.range(1).select(F.current_timestamp().alias("fitted_at"), F.lit(network.to_json()).alias("network"))
     row.write.mode("append").parquet(path)
 

@@ -70,11 +70,14 @@ def sampled_pixels(photos: DataFrame, coco_docs: DataFrame, codec=None) -> DataF
     return map_rows(spread(joined), per_row, "split string, features array<double>, label int")
 
 
-def train_segmenter(photos: DataFrame, coco_docs: DataFrame, epochs: int = 5, seed: int = 0) -> tuple[PixelSegmenter, list[Epoch]]:
-    """Learn from the train split; keep the weights with the lowest loss on the valid split."""
+def train_segmenter(photos: DataFrame, coco_docs: DataFrame, epochs: int = 5, seed: int = 0) -> tuple[PixelSegmenter | None, list[Epoch]]:
+    """Learn from the train split; keep the weights with the lowest loss on the valid split.
+
+    There is no model if the train split has nothing to learn from.
+    """
     path = scratch_path(photos.sparkSession, "sampled-pixels")
     sampled_pixels(photos, coco_docs).write.parquet(path)
     pixels = photos.sparkSession.read.parquet(path)
     train, valid = (pixels.where(pixels["split"] == split) for split in ("train", "valid"))
     network, log = fit_network(train, valid, hidden=[16], classes=2, background=0, epochs=epochs, seed=seed)
-    return PixelSegmenter(network), log
+    return network and PixelSegmenter(network), log

@@ -2,6 +2,7 @@
 
 from tubetally.operators.masks_sql import BLOBS, MASK_ROI_SQL
 from tubetally.operators.suppression_sql import CONFIDENT, greedy_nms_sql
+from tubetally.operators.evaluation_sql import COMPARE_COUNTS_SQL
 from tubetally.sql_fragments import CLASS_RE, LABEL_LINES, image_ext, label_path
 
 _KEPT = f"SELECT image_id, count(*) AS kept FROM ({greedy_nms_sql(CONFIDENT, 0.3, by_class=False)}) GROUP BY 1"
@@ -64,3 +65,18 @@ CASCADE_DISAGREEMENTS_SQL = f"""
 SELECT image_id, yolo_count, unet_count, abs(yolo_count - unet_count) AS gap
 FROM ({CASCADE_COUNTS_SQL}) WHERE roi IS NOT NULL AND abs(yolo_count - unet_count) > 2
 """
+
+COMPARE_PLANS_SQL = f"""
+WITH both_plans AS (
+  SELECT c.class_id, c.correct AS one, k.final_count = c.truth AS two
+  FROM ({COMPARE_COUNTS_SQL}) c JOIN ({CASCADE_COUNTS_SQL}) k USING (image_id) JOIN photos p USING (image_id)
+  WHERE NOT contains(regexp_extract(p.path, '{CLASS_RE}', 2), '/')
+)
+SELECT *, CASE WHEN only_plan1 > only_plan2 THEN 1 WHEN only_plan2 > only_plan1 THEN 2 END AS better
+FROM (
+  SELECT c.class_id, c.class_name, count(b.class_id) AS total, count(*) FILTER (WHERE one AND two) AS both_right,
+         count(*) FILTER (WHERE one AND NOT two) AS only_plan1, count(*) FILTER (WHERE NOT one AND two) AS only_plan2,
+         count(*) FILTER (WHERE NOT one AND NOT two) AS neither
+  FROM pipe_classes c LEFT JOIN both_plans b USING (class_id) WHERE NOT c.is_background GROUP BY 1, 2
+)
+"""
