@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import time
 from pathlib import Path
 
 import pytest
@@ -42,6 +43,32 @@ def test_short_blocks_of_a_page_without_an_article(wrap):
         assert page_text.main_text(html).split("\n\n") == ["The title", *blocks, *points]
 
 
+ARTICLE = "<article><h1 id='notice-of-change'>The title</h1><p>{}</p>{}</article>".format("Long words in a row. " * 20, "{}")
+WORK = "Earlier work measured the same thing. " * 10
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='has-sidebar'>{}</div>", "<div class='comments-open'><div>{}</div></div>", "<form action='/'><label>Find</label>{}</form>",
+    "<div class='sidebar'><ul><li>Other pages</li></ul></div>{}<div id='comments'><article class='comment'>" + "I don't agree. " * 90 + "</article></div>",
+])
+def test_names_of_elements_around_an_article_do_not_remove_it(page):
+    html = page.replace("{}", ARTICLE.replace("{}", f"<div class='related-work'><p>{WORK}</p></div><div class='related links'>See also</div>"))
+    assert page_text.main_text(html).split("\n\n") == ["The title", ("Long words in a row. " * 20).strip(), WORK.strip()]
+
+
+def test_threshold_leaves_out_poor_lines_of_a_page_without_an_article():
+    links = "".join(f"<li><a href='/{i}'>Page <b>{i}</b></a></li>" for i in range(30))
+    text = "<p>" + "</p><p>".join(f"Paragraph {i} has many words and no tags. " * 5 for i in range(6)) + "</p>"
+    found = page_text.main_text(f"<body><div><ul>{links}</ul></div><div>{text}</div><div><ul>{links}</ul></div></body>")
+    assert len(found.split("\n\n")) == 6 and "Page" not in found
+
+
+def test_deeply_nested_pages_take_linear_time():
+    start = time.perf_counter()
+    found = page_text.main_text("<div>word </b>" * 20_000)
+    assert found.count("word") == 20_000 and time.perf_counter() - start < 5
+
+
 @pytest.fixture(scope="module")
 def pages(spark):
     long, other = "<p>" + "é" * 600, "<p>" + "b" * 1200
