@@ -215,6 +215,25 @@ def _islands(blocks: DataFrame, size: int, epoch: int) -> DataFrame:
     return map_slices(blocks, "block long, island int, bins array<array<int>>, score double", rows)
 
 
+def _places(solved: DataFrame) -> DataFrame:
+    """Sequence and offset of every item of a solved block."""
+
+    def rows(slices: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
+        for part in slices:
+            for block, lengths, bins in zip(*(part[n] for n in ("block", "lengths", "bins")), strict=True):
+                items, sequences, offsets = [], [], []
+                for i, members in enumerate(bins):
+                    at = 0
+                    for item in members:
+                        items.append(item)
+                        sequences.append(2 * ((block << 31) + i))
+                        offsets.append(at)
+                        at += lengths[item]
+                yield {"block": [block] * len(items), "item": items, "sequence_id": sequences, "offset": offsets}
+
+    return map_slices(solved, "block long, item int, sequence_id long, offset long", rows)
+
+
 def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there.
 
@@ -242,12 +261,9 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
             state = islands.join(arrived, ["block", "island"])
         solved = stored(_islands(state.repartition(tasks, "block", "island"), size, epoch), "packing-islands")
     best = solved.groupBy("block").agg(F.max_by("bins", F.struct("score", "island")).alias("bins"))
-    placed = grouped.join(best, "block").select("block", "items", F.posexplode("bins").alias("bin", "members"))
-    members = F.transform("members", lambda i: F.element_at("items", i + 1))
-    placed = placed.select((2 * (F.shiftleft(F.col("block"), 31) + F.col("bin"))).alias("sequence_id"), members.alias("members"))
-    before = F.aggregate(F.slice("members", 1, F.col("at")), F.lit(0).cast("long"), lambda total, m: total + m["length"])
-    placed = placed.select("sequence_id", "members", F.posexplode("members").alias("at", "one"))
-    placed = placed.select("one.*", "sequence_id", before.alias("offset"))
+    # Pieces meet their places one by one, so that no row carries a whole block.
+    pieces_there = grouped.select("block", F.posexplode("items").alias("item", "one"))
+    placed = pieces_there.join(_places(lengths.join(best, "block")), ["block", "item"]).select("one.*", "sequence_id", "offset")
     columns = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     return full.select(columns).unionByName(placed.select(columns))
 
