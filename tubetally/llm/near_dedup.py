@@ -3,10 +3,10 @@
 A document is its set of word shingles. One hash deals the shingles into bins
 whose smallest members form the signature; empty bins borrow from a filled one
 picked at random (optimal densification). Documents that agree on a whole band
-of bins meet in a bucket. There each is compared with the bucket's centre first;
-members that this leaves in different groups are then compared with each other,
-so only texts that are unlike make more pairs than members. Full sets confirm
-every pair, and documents linked over any path form a group.
+of bins meet in a bucket. There each is compared with the bucket's centre. Members
+that this leaves in different groups meet again only if they share one of their
+rarest shingles, as all texts do that are alike enough. Full sets confirm every
+pair, and documents linked over any path form a group.
 """
 
 from __future__ import annotations
@@ -26,8 +26,6 @@ from tubetally.sources.tables import read_table
 #: Sets with a similarity of 0.8 miss each other in all bands once in ten million pairs.
 BANDS, BAND_BINS = 40, 5
 BINS = BANDS * BAND_BINS
-#: Pairs per member up to which all that are left in a bucket are compared at once.
-FEW_PAIRS = 20
 _EDGES = np.array([(i << 64) // BINS for i in range(BINS)], np.uint64)
 #: For every bin the order in which it looks for a filled one.
 _ORDER = np.argsort(mix(np.arange(BINS * BINS, dtype=np.uint64)).reshape(BINS, BINS), axis=1).argsort(axis=1)
@@ -84,10 +82,18 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
 
 
 def bucket_members(classes: DataFrame) -> DataFrame:
-    """``bucket, doc_id, n_shingles, centre, n`` for buckets of ``n > 1`` members; the centre is the smallest id."""
-    buckets = classes.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    centres = buckets.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count(F.lit(1)).alias("n"))
-    return buckets.join(centres.where("n > 1"), "bucket")
+    """``bucket, doc_id, centre`` for buckets of several members.
+
+    The centre is the member that meets most others over all its buckets. In a
+    family of edited copies that is the text nearest to all of them.
+    """
+    buckets = classes.select("doc_id", F.explode("bands").alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = stored(buckets.join(shared, "bucket"), "bucket-members")
+    met = members.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    first = F.max_by("doc_id", F.struct("met", -F.col("doc_id"))).alias("centre")
+    centres = members.join(met, "doc_id").groupBy("bucket").agg(first)
+    return members.select("bucket", "doc_id").join(centres, "bucket")
 
 
 def centre_pairs(members: DataFrame) -> DataFrame:
@@ -96,47 +102,47 @@ def centre_pairs(members: DataFrame) -> DataFrame:
     return members.where("doc_id != centre").select(*pair).distinct()
 
 
-def unsettled(members: DataFrame, roots: DataFrame, seed: int) -> DataFrame:
-    """Members of the buckets that still hold several groups.
+def in_several_groups(rows: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` occurs with several values of ``root``; adds the commonest one as ``most``."""
+    sizes = rows.groupBy(key, "root").agg(F.count(F.lit(1)).alias("size"))
+    groups = sizes.groupBy(key).agg(F.max_by("root", F.struct("size", "root")).alias("most"), F.count(F.lit(1)).alias("groups"))
+    return rows.join(groups.where("groups > 1").drop("groups"), key)
 
-    Adds ``root``, the member's group, ``most``, the bucket's largest one, and
-    ``others``, how many members are outside that. A group picked by ``seed``
-    gives the new ``centre``.
-    """
-    rooted = members.select("bucket", "doc_id", "n_shingles").join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "doc_id"))
-    groups = rooted.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("least"))
-    several = groups.groupBy("bucket").agg(
-        F.max(F.struct("size", "root")).alias("top"),
-        F.min(F.struct(F.xxhash64("root", F.lit(seed)), "root", "least")).alias("picked"),
-        F.sum("size").alias("n"),
-    )
-    several = several.where("n > top.size").select(
-        "bucket",
-        F.col("top.root").alias("most"),
-        (F.col("n") - F.col("top.size")).alias("others"),
-        F.col("picked.least").alias("centre"),
-        F.col("picked.root").alias("centre_root"),
-    )
-    return rooted.join(several, "bucket")
 
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``shingle, doc_id, root, n, rest``: the rarest shingles of each set.
 
-def cross_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """All pairs ``a > b`` in a bucket that are in different groups and near enough in size to be alike."""
-    # Of two groups one at least is not the largest, whose members never meet each other here.
-    others = members.where("root != most").select(
-        "bucket", F.col("doc_id").alias("other"), F.col("root").alias("other_root"), F.col("n_shingles").alias("other_n")
+    Sets that are alike share one of these, because what remains of a set is
+    smaller than the part they have in common. ``rest`` counts the shingle itself
+    and those after it, from rare to frequent.
+    """
+    # An id that comes with several texts has several sets.
+    each = sets.select("doc_id", "root", F.xxhash64("members").alias("key"), F.explode("members").alias("shingle"))
+    counts = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("held_by"))
+    ordered = each.join(counts, "shingle").groupBy("doc_id", "root", "key").agg(
+        F.sort_array(F.collect_set(F.struct("held_by", "shingle"))).alias("ordered")
     )
-    near = 100 * F.least("n_shingles", "other_n") >= percent * F.greatest("n_shingles", "other_n")
-    met = members.join(others, "bucket").where((F.col("root") != F.col("other_root")) & near)
-    return met.select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct()
+    n = F.size("ordered")
+    first = F.slice("ordered", 1, (n - F.ceil(n * percent / 100) + 1).cast("int"))
+    rows = ordered.select("doc_id", "root", n.alias("n"), F.posexplode(first).alias("at", "one")).where("one.held_by > 1")
+    return rows.select("one.shingle", "doc_id", "root", "n", (F.col("n") - F.col("at")).alias("rest"))
+
+
+def cross_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a > b`` of sets in different groups that can be alike by their sizes and rare shingles."""
+    rows = stored(in_several_groups(rare_shingles(sets, percent), "shingle"), "rare-shingles")
+    # Of two groups one at least is not the commonest, whose members never meet each other here.
+    others = rows.where("root != most").select(
+        "shingle", *(F.col(name).alias(f"other_{name}") for name in ("doc_id", "root", "n", "rest"))
+    )
+    # The first shingle that two sets share bounds what they have in common.
+    enough = (100 + percent) * F.least("rest", "other_rest") >= percent * (F.col("n") + F.col("other_n"))
+    met = rows.join(others, "shingle").where((F.col("root") != F.col("other_root")) & enough)
+    return met.select(F.greatest("doc_id", "other_doc_id").alias("a"), F.least("doc_id", "other_doc_id").alias("b")).distinct()
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets share at least ``percent`` of their union."""
-    # The ids grow with the documents, so they are never broadcast, whatever their size today.
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
-    sets = stored(shingle_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), size), "shingle-sets")
     one, other = (sets.select(F.col("doc_id").alias(name), F.col("members").alias(f"of_{name}")) for name in "ab")
     both = pairs.join(one, "a").join(other, "b")
     common = F.size(F.array_intersect("of_a", "of_b"))
@@ -146,26 +152,20 @@ def confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
 def link_groups(classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``id`` and ``root`` of the groups that alike members of any bucket form.
 
-    Members meet their bucket's centre first, which joins most copies. While that
-    at least halves what is left, buckets with several groups get new centres; then
-    every pair that is still in different groups is compared.
+    Members meet their bucket's centre first, which joins most copies. Those of
+    buckets that still hold several groups meet again by their rare shingles.
     """
-    members = stored(bucket_members(classes), "bucket-members")
-    tried = stored(centre_pairs(members), "candidate-pairs")
-    roots = components(confirm(tried, docs, size, percent))
-    members, before, last = members.where("n > 2"), None, False
-    while not last:
-        members = stored(unsettled(members, roots, before or 0), "unsettled-members")
-        rows, left = members.agg(F.count(F.lit(1)), F.sum("others")).first()
-        if not rows:
-            break
-        last = left <= FEW_PAIRS * rows or (before is not None and 2 * left > before)
-        pairs = cross_pairs(members, percent) if last else centre_pairs(members.where("root != centre_root"))
-        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"), "candidate-pairs")
-        found = confirm(pairs, docs, size, percent)
-        roots = components(found.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b"))))
-        tried, before = tried.unionByName(pairs), left
-    return roots
+    members = stored(bucket_members(classes), "bucket-centres")
+    # The ids grow with the documents, so they are never broadcast, whatever their size today.
+    wanted = members.select("doc_id").distinct().hint("merge")
+    sets = stored(shingle_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), size), "shingle-sets")
+    roots = components(confirm(centre_pairs(members), sets, percent))
+    rooted = members.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    rooted = rooted.select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("root"))
+    unsettled = in_several_groups(rooted, "bucket").select("doc_id", "root").distinct().hint("merge")
+    unsettled = stored(sets.join(unsettled, "doc_id"), "unsettled-sets")
+    found = confirm(cross_pairs(unsettled, percent), sets, percent)
+    return components(found.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b"))))
 
 
 def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
