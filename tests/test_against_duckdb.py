@@ -20,13 +20,14 @@ from tubetally.operators import (
     mask_metrics_sql,
     masks_sql,
     metrics_sql,
+    reconciliation_sql,
     reports_sql,
     requests_sql,
     result_files_sql,
     suppression_sql,
     training_sql,
 )
-from tubetally.plans import cascade_sql, training_folders_sql
+from tubetally.plans import cascade_sql, draft_labels_sql, training_folders_sql
 from tubetally.sources import coco_sql, sources_sql
 from tubetally.sources.tables import WORKLOAD_TABLES
 
@@ -75,7 +76,9 @@ CASES = {
     "decode_request_images": (jobs.decode_request_images, requests_sql.DECODE_REQUEST_IMAGES_SQL),
     "device_health_stream": (jobs.device_health_stream, requests_sql.DEVICE_HEALTH_SQL),
     "export_training_dataset": (jobs.export_training_dataset, training_folders_sql.EXPORT_TRAINING_DATASET_SQL),
-    "label_boxes": (jobs.label_boxes, metrics_sql.LABEL_BOXES_SQL),
+    "draft_labels": (jobs.draft_labels, draft_labels_sql.DRAFT_LABELS_SQL),
+    "reconcile_annotations": (jobs.reconcile_annotations, reconciliation_sql.RECONCILE_ANNOTATIONS_SQL),
+    "label_boxes": (jobs.label_boxes,metrics_sql.LABEL_BOXES_SQL),
     "image_sizes": (jobs.image_sizes, reports_sql.IMAGE_SIZES_SQL),
     "cascade_disagreements": (jobs.cascade_disagreements, cascade_sql.CASCADE_DISAGREEMENTS_SQL),
     "detection_metrics": (jobs.detection_metrics, metrics_sql.DETECTION_METRICS_SQL),

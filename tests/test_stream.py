@@ -11,6 +11,7 @@ from conftest import data_dir
 from tubetally import jobs
 from tubetally.operators.inference import default_detector
 from tubetally.streaming import count_stream as cs
+from tubetally.streaming import current_stock as stock
 from tubetally.streaming import deliveries
 from tubetally.streaming import device_health as dh
 
@@ -79,6 +80,32 @@ def test_device_health_survives_restarts_and_repeated_deliveries(spark):
     assert sorted(dh.device_health(spark, f"{work}/out").collect()) == sorted(whole.collect())
 
 
+def test_current_stock_is_the_newest_counted_message_whatever_the_order_of_arrival(spark):
+    tables = data_dir("sf0.001")
+    requests = spark.read.parquet(os.path.join(tables, "pipe_requests.parquet"))
+    landing, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stock-")
+
+    def run():
+        source = cs.read_requests_files(spark, landing, max_files=1)
+        changes = stock.stock_changes(stock.camera_counts(source))
+        cs.start_reply_sink(changes, f"{work}/ckpt", path=f"{work}/out", available_now=True).awaitTermination()
+
+    # The newest messages come first, and some come again.
+    for part in ("kafka_offset % 3 = 2", "kafka_offset % 3 > 0", "kafka_offset % 3 = 0"):
+        requests.where(part).orderBy(F.desc("msg_time")).coalesce(1).write.mode("append").parquet(landing)
+        run()
+    sent = {(r.kafka_partition, r.kafka_offset): (r.msg_key, r.msg_time) for r in requests.drop("msg_value").collect()}
+    newest = {}
+    for r in jobs.count_requests_batch(spark, tables).where("status = 'success'").collect():
+        key, time = sent[r.kafka_partition, r.kafka_offset]
+        if key is not None and bytes(key).decode(errors="ignore").encode() == bytes(key):
+            found = (time, r.kafka_partition, r.kafka_offset, r.total_pipe)
+            newest[bytes(key).decode()] = max(newest.get(bytes(key).decode(), found), found)
+    assert newest
+    for table in (stock.current_stock(spark, f"{work}/out"), jobs.current_stock_stream(spark, tables)):
+        assert {row.device: tuple(row)[1:] for row in table.collect()} == newest
+
+
 def test_offsets_are_remembered_as_few_intervals():
     rng = np.random.default_rng(2)
     starts, ends, seen = np.zeros(0, np.int64), np.zeros(0, np.int64), set()

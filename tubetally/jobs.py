@@ -28,12 +28,14 @@ from tubetally.operators import learning as ln
 from tubetally.operators import mask_metrics as mm
 from tubetally.operators import masks as mk
 from tubetally.operators import metrics as mt
+from tubetally.operators import reconciliation as rec
 from tubetally.operators import requests as rq
 from tubetally.operators import result_files as rf
 from tubetally.operators import segmenter_training as st
 from tubetally.operators import suppression as sup
 from tubetally.operators import training as tr
 from tubetally.plans import cascade as cas
+from tubetally.plans import draft_labels as dl
 from tubetally.plans import enhanced as enh
 from tubetally.plans import training_data as td
 from tubetally.plans import training_folders as tf
@@ -45,6 +47,7 @@ from tubetally.session import kept_path, scratch_path
 from tubetally.sources.size_catalogue import with_catalogued_sizes
 from tubetally.sources.tables import read_table
 from tubetally.streaming import count_stream as cs
+from tubetally.streaming import current_stock as cst
 from tubetally.streaming import device_health as dh
 
 
@@ -430,6 +433,18 @@ def device_health_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dh.device_health(spark, f"{base}/counts")
 
 
+def current_stock_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow the landed requests as a stream; per camera, the pipes on its newest readable image."""
+    base = scratch_path(spark, "current-stock")
+
+    def start(requests: DataFrame) -> StreamingQuery:
+        changes = cst.stock_changes(cst.camera_counts(requests, inf.default_detector()))
+        return cs.start_reply_sink(changes, checkpoint=f"{base}/checkpoint", path=f"{base}/changes", available_now=True)
+
+    _caught_up(spark, tables_dir, start)
+    return cst.current_stock(spark, f"{base}/changes")
+
+
 # ---- enhanced counting, annotation and training data ------------------------------------------
 
 
@@ -478,6 +493,26 @@ def export_training_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dataset
 
 
+def draft_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draft label lines for photos without a label file, from the detector's boxes.
+
+    Writes the drafts as label files, and a list of the photos that stay without labels.
+    """
+    unlabelled = dl.unlabelled_photos(_listed_photos(spark, tables_dir), _t(spark, tables_dir, "label_files"))
+    out = scratch_path(spark, "draft-labels")
+    dl.draft_labels(unlabelled, _t(spark, tables_dir, "detections")).write.parquet(f"{out}/lines")
+    lines = spark.read.parquet(f"{out}/lines")
+    dl.label_file_rows(lines).write.parquet(f"{out}/label_files")
+    unlabelled.join(lines, "image_id", "left_anti").select("image_id", "label_path").write.parquet(f"{out}/unlabelled")
+    return lines
+
+
+def reconcile_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects that the label files and the COCO documents class differently, or that one of them lacks."""
+    photos = _listed_photos(spark, tables_dir)
+    return rec.reconcile_annotations(photos, _t(spark, tables_dir, "label_files"), _t(spark, tables_dir, "coco_docs"))
+
+
 def annotate_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept detections (>= 0.34) drawn as green boxes with captions onto each photo, encoded.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tubetally.functions.arrow import map_rows
@@ -25,22 +25,28 @@ REPLY_SCHEMA = (
 )
 
 
-def accepted_payloads(parsed: DataFrame) -> DataFrame:
+def accepted_payloads(parsed: DataFrame, *more: Column) -> DataFrame:
     payload, is_error = payload_column(F.col("image"))
     return parsed.select(
         "kafka_partition", "kafka_offset", "msg_key", payload.alias("payload"), is_error.alias("payload_error"),
-        (F.col("image").isNull()).alias("image_null"),
+        (F.col("image").isNull()).alias("image_null"), *more,
     )
 
 
-def count_replies(payloads: DataFrame, detector=None, codec=None, reply_codec=None, with_image: bool = True) -> DataFrame:
-    """One reply per accepted message: status, box count, error text, re-encoded image."""
+def count_replies(
+    payloads: DataFrame, detector=None, codec=None, reply_codec=None, with_image: bool = True, carried: str | None = None
+) -> DataFrame:
+    """One reply per accepted message: status, box count, error text, re-encoded image.
+
+    ``carried`` names a further column of ``payloads``, with its type, that every reply keeps.
+    """
     detector = detector or default_detector()
     codec = codec or default_codec()
     reply_codec = reply_codec or default_codec()
+    keys = ["kafka_partition", "kafka_offset", "msg_key", *([carried.split()[0]] if carried else [])]
 
     def per_row(row):
-        base = {"kafka_partition": row["kafka_partition"], "kafka_offset": row["kafka_offset"], "msg_key": row["msg_key"]}
+        base = {name: row[name] for name in keys}
         if row["image_null"]:
             yield {**base, "status": "error", "error_message": "image field is null or not a string"}
             return
@@ -61,7 +67,7 @@ def count_replies(payloads: DataFrame, detector=None, codec=None, reply_codec=No
             out["out_image"] = base64.b64encode(reply_codec.encode(arr)).decode("ascii")
         yield out
 
-    return map_rows(payloads, per_row, REPLY_SCHEMA)
+    return map_rows(payloads, per_row, f"{REPLY_SCHEMA}, {carried}" if carried else REPLY_SCHEMA)
 
 
 def count_requests_batch(requests: DataFrame, detector=None, codec=None) -> DataFrame:
