@@ -117,7 +117,7 @@ def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     and those after it, from rare to frequent.
     """
     # An id that comes with several texts has several sets.
-    each = sets.select("doc_id", "root", F.xxhash64("members").alias("key"), F.explode("members").alias("shingle"))
+    each = sets.select("doc_id", "root", "key", F.explode("members").alias("shingle"))
     counts = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("held_by"))
     ordered = each.join(counts, "shingle").groupBy("doc_id", "root", "key").agg(
         F.sort_array(F.collect_set(F.struct("held_by", "shingle"))).alias("ordered")
@@ -163,7 +163,8 @@ def link_groups(classes: DataFrame, docs: DataFrame, size: int, percent: int) ->
     rooted = members.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     rooted = rooted.select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("root"))
     unsettled = in_several_groups(rooted, "bucket").select("doc_id", "root").distinct().hint("merge")
-    unsettled = stored(sets.join(unsettled, "doc_id"), "unsettled-sets")
+    # The key is stored, or Spark would work it out again for every shingle.
+    unsettled = stored(sets.join(unsettled, "doc_id").withColumn("key", F.xxhash64("members")), "unsettled-sets")
     found = confirm(cross_pairs(unsettled, percent), sets, percent)
     return components(found.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b"))))
 
