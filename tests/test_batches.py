@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tubetally.functions import bmp
-from tubetally.operators import images
+from tubetally.operators import images, inference
 
 FOLDER = "data/pipes/train"
 
@@ -32,3 +32,8 @@ def test_a_stored_tensor_takes_about_a_byte_for_each_value(photos, tmp_path):
     assert stored_bytes(tensors, tmp_path / "tensors") < 1.1 * 8 * 256 * 256 * 3
     levels = np.array(tensors.first().tensor) * 255
     assert np.abs(levels - np.rint(levels)).max() < 1e-4
+
+
+def test_a_stored_map_of_a_grey_photo_takes_about_a_byte_for_each_pixel(photos, tmp_path):
+    maps = inference.segment_images(images.image_files(photos))
+    assert stored_bytes(maps, tmp_path / "maps") < 1.6 * 8 * 256 * 256
