@@ -7,6 +7,7 @@ import pytest
 
 from tubetally.functions import bmp
 from tubetally.operators import images, inference
+from tubetally.plans import training_data
 
 FOLDER = "data/pipes/train"
 
@@ -37,3 +38,16 @@ def test_a_stored_tensor_takes_about_a_byte_for_each_value(photos, tmp_path):
 def test_a_stored_map_of_a_grey_photo_takes_about_a_byte_for_each_pixel(photos, tmp_path):
     maps = inference.segment_images(images.image_files(photos))
     assert stored_bytes(maps, tmp_path / "maps") < 1.6 * 8 * 256 * 256
+
+
+def test_stored_training_batches_take_about_a_byte_for_each_value(spark, photos, tmp_path):
+    boxes = [(0, 0, 2, [5.0, 5.0, 10.0, 8.0])]
+    docs = spark.createDataFrame(
+        [(0, f"{FOLDER}/_annotations.coco.json", None, [(0, "0.png", 40, 30)], boxes)],
+        "doc_id long, path string, exported_at timestamp, images array<struct<id long, file_name string, width int, height int>>, "
+        "annotations array<struct<id long, image_id long, category_id int, bbox array<double>>>",
+    )
+    batches = training_data.prepare_mask_batches(photos, docs, epochs=2)
+    assert stored_bytes(batches, tmp_path / "batches") < 1.1 * 2 * 8 * 256 * 256 * 3
+    assert batches.count() == 2 * 8
+    assert {max(row.mask) for row in batches.where("image_id = 0").collect()} == {3}
