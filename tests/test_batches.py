@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tubetally.functions import bmp
-from tubetally.operators import images, inference
+from tubetally.operators import images, inference, segmenter_training
 from tubetally.plans import training_data
 
 FOLDER = "data/pipes/train"
@@ -51,3 +51,15 @@ def test_stored_training_batches_take_about_a_byte_for_each_value(spark, photos,
     assert stored_bytes(batches, tmp_path / "batches") < 1.1 * 2 * 8 * 256 * 256 * 3
     assert batches.count() == 2 * 8
     assert {max(row.mask) for row in batches.where("image_id = 0").collect()} == {3}
+
+
+def test_learned_pixels_do_not_keep_the_features_of_all_pixels(photos, spark, monkeypatch):
+    taken = []
+    monkeypatch.setattr(segmenter_training, "map_rows", lambda df, per_row, schema: taken.append(per_row))
+    monkeypatch.setattr(segmenter_training, "image_boxes", lambda photos, docs: photos.select("image_id"))
+    segmenter_training.sampled_pixels(photos, None)
+    row = {**photos.first().asDict(), "split": "train", "boxes": [[5, 5, 15, 13]]}
+    features = [out["features"] for out in taken[0](row)]
+    held = {id(array): array.nbytes for one in features for array in (one, one.base) if array is not None and array.base is None}
+    assert len(features) == segmenter_training.SAMPLED
+    assert sum(held.values()) <= sum(one.nbytes for one in features)
