@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tubetally.functions import bmp
+from tubetally.functions.arrow import map_rows
 from tubetally.operators import images, inference, segmenter_training
 from tubetally.plans import training_data
 
@@ -63,3 +64,14 @@ def test_learned_pixels_do_not_keep_the_features_of_all_pixels(photos, spark, mo
     held = {id(array): array.nbytes for one in features for array in (one, one.base) if array is not None and array.base is None}
     assert len(features) == segmenter_training.SAMPLED
     assert sum(held.values()) <= sum(one.nbytes for one in features)
+
+
+def test_lists_of_numbers_reach_python_as_arrays(spark):
+    maps = spark.createDataFrame([(0, [0.25, None, 0.5]), (1, None), (2, [])], "image_id long, prob array<float>")
+
+    def per_row(row):
+        kind = type(row["prob"]).__name__
+        yield {"image_id": row["image_id"], "kind": kind, "total": None if row["prob"] is None else float(np.nansum(row["prob"]))}
+
+    found = map_rows(maps, per_row, "image_id long, kind string, total double").orderBy("image_id").collect()
+    assert [tuple(row) for row in found] == [(0, "ndarray", 0.75), (1, "NoneType", None), (2, "ndarray", 0.0)]
