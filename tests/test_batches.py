@@ -3,15 +3,23 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tubetally.functions import bmp
 from tubetally.functions.arrow import map_rows
 from tubetally.operators import images, inference, segmenter_training
-from tubetally.plans import training_data
+from tubetally.plans import enhanced, training_data
+from tubetally.session import BATCH_BYTES
 
 FOLDER = "data/pipes/train"
 
+#: Jobs that hand whole images to Python.
+JOBS = {
+    "enhanced_counts_by_class": lambda photos: enhanced.enhanced_counts_by_class(photos, inference.default_detector()),
+}
+
 
 @pytest.fixture(scope="module")
 def photos(spark):
@@ -75,3 +83,16 @@ def test_lists_of_numbers_reach_python_as_arrays(spark):
 
     found = map_rows(maps, per_row, "image_id long, kind string, total double").orderBy("image_id").collect()
     assert [tuple(row) for row in found] == [(0, "ndarray", 0.75), (1, "NoneType", None), (2, "ndarray", 0.0)]
+
+
+@pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
+def test_python_gets_small_batches_in_a_session_without_a_limit(spark, photos, job):
+    limit = spark.conf.get(BATCH_BYTES)
+    spark.conf.unset(BATCH_BYTES)
+    try:
+        job(photos)
+        rows = spark.range(0, 64, 1, 1).select(F.repeat(F.lit("x"), 500_000).alias("content"))
+        sizes = rows.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"mb": [b.nbytes / 1e6]}) for b in batches), "mb double")
+        assert max(row.mb for row in sizes.collect()) < 10
+    finally:
+        spark.conf.set(BATCH_BYTES, limit)
