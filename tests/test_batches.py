@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tubetally.functions import bmp
 from tubetally.functions.arrow import map_rows
-from tubetally.operators import images, inference, segmenter_training
+from tubetally.operators import images, inference, requests, segmenter_training
 from tubetally.plans import enhanced, training_data
 from tubetally.session import BATCH_BYTES
 
@@ -18,6 +18,9 @@ FOLDER = "data/pipes/train"
 #: Jobs that hand whole images to Python.
 JOBS = {
     "enhanced_counts_by_class": lambda photos: enhanced.enhanced_counts_by_class(photos, inference.default_detector()),
+    "decode_request_images": lambda photos: requests.decode_request_images(
+        photos.selectExpr("0 kafka_partition", "image_id kafka_offset", "content payload", "false is_error")
+    ),
 }
 
 
