@@ -21,6 +21,7 @@ JOBS = {
     "decode_request_images": lambda photos: requests.decode_request_images(
         photos.selectExpr("0 kafka_partition", "image_id kafka_offset", "content payload", "false is_error")
     ),
+    "decode_images": images.decode_images,
 }
 
 
