@@ -53,6 +53,15 @@ def test_a_stored_map_of_a_grey_photo_takes_about_a_byte_for_each_pixel(photos,
     assert stored_bytes(maps, tmp_path / "maps") < 1.6 * 8 * 256 * 256
 
 
+def test_a_stored_map_of_a_colour_photo_takes_about_two_bytes_for_each_pixel(spark, tmp_path):
+    """On forty photos of made-up coloured noise."""
+    rng = np.random.default_rng(5)
+    rows = [(i, bytearray(bmp.encode(rng.integers(0, 256, (200, 240, 3), np.uint8)))) for i in range(40)]
+    maps = inference.segment_images(spark.createDataFrame(rows, "image_id long, content binary"))
+    assert stored_bytes(maps, tmp_path / "maps") < 2.5 * 40 * 256 * 256
+    assert maps.where("size(prob) = 256 * 256").count() == 40
+
+
 def test_stored_training_batches_take_about_a_byte_for_each_value(spark, photos, tmp_path):
     boxes = [(0, 0, 2, [5.0, 5.0, 10.0, 8.0])]
     docs = spark.createDataFrame(
